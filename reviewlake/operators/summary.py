@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.sql import with_ctes
 from reviewlake.operators.ingest import FLAT_BUSINESS_SQL, FLAT_REVIEWS_SQL
 
 #: A user is active when the profile's own review count is at least this.
@@ -139,64 +140,48 @@ def approx_distinct_reviewers(review: DataFrame, relative_error: float = 0.01) -
 
 
 # Reference SQL (DuckDB) over the source tables business, reviewer and review.
-ACTIVE_USERS_SQL = """
-SELECT DISTINCT user_id, review_count FROM reviewer WHERE review_count >= 10
-"""
-
-REVIEW_COUNTS_ALL_USERS_SQL = f"""
-WITH r AS ({FLAT_REVIEWS_SQL})
-SELECT business_id, count(*) AS cal_review_count, count(user_id) AS cal_user_count
-FROM r GROUP BY business_id
-"""
-
-REVIEW_COUNTS_ACTIVE_USERS_SQL = f"""
-WITH r AS ({FLAT_REVIEWS_SQL}),
-     u AS (SELECT DISTINCT user_id FROM reviewer WHERE review_count >= 10)
-SELECT business_id, count(*) AS cal_review_count, count(r.user_id) AS cal_user_count
-FROM r JOIN u ON r.user_id = u.user_id GROUP BY business_id
-"""
-
-_SUMMARY_BODY = f"""
-WITH b AS ({FLAT_BUSINESS_SQL}),
-     r AS ({FLAT_REVIEWS_SQL}),
-     u AS (SELECT DISTINCT user_id FROM reviewer WHERE review_count >= 10),
-     all_c AS (SELECT business_id, count(*) AS n FROM r GROUP BY business_id),
-     act_c AS (SELECT business_id, count(*) AS n FROM r JOIN u ON r.user_id = u.user_id GROUP BY business_id),
-     s AS (
-       SELECT b.business_id, b.name, b.categories, CAST(b.review_count AS BIGINT) AS review_count_recorded,
-              b.stars, b."open", b.full_address, b.city, b.state, b.longitude, b.latitude,
+ACTIVE_USERS_SQL = "SELECT DISTINCT user_id, review_count FROM reviewer WHERE review_count >= 10"
+
+#: Named steps of the summary: flat business and reviews, active users, both
+#: counts and the summary over every business (``s``).
+SUMMARY_CTES = [
+    ("fb", FLAT_BUSINESS_SQL),
+    ("fr", FLAT_REVIEWS_SQL),
+    ("au", "SELECT DISTINCT user_id FROM reviewer WHERE review_count >= 10"),
+    ("all_c", "SELECT business_id, count(*) AS n, count(user_id) AS nu FROM fr GROUP BY business_id"),
+    ("act_c", "SELECT business_id, count(*) AS n FROM fr JOIN au ON fr.user_id = au.user_id GROUP BY business_id"),
+    ("s", """
+       SELECT fb.business_id, fb.name, fb.categories, CAST(fb.review_count AS BIGINT) AS review_count_recorded,
+              fb.stars, fb."open", fb.full_address, fb.city, fb.state, fb.longitude, fb.latitude,
               CAST(coalesce(act_c.n, 0) AS BIGINT) AS review_count_active_user,
               CAST(coalesce(all_c.n, 0) AS BIGINT) AS review_count_all_user
-       FROM b LEFT JOIN act_c ON b.business_id = act_c.business_id
-              LEFT JOIN all_c ON b.business_id = all_c.business_id)
-"""
+       FROM fb LEFT JOIN act_c ON fb.business_id = act_c.business_id
+               LEFT JOIN all_c ON fb.business_id = all_c.business_id"""),
+    ("bs", "SELECT * FROM s WHERE review_count_active_user > 0"),
+]
 
-BUSINESS_SUMMARY_SQL = _SUMMARY_BODY + "SELECT * FROM s WHERE review_count_active_user > 0"
+REVIEW_COUNTS_ALL_USERS_SQL = with_ctes(SUMMARY_CTES, select=
+    "SELECT business_id, n AS cal_review_count, nu AS cal_user_count FROM all_c")
 
-BUSINESS_SUMMARY_ALL_BUSINESSES_SQL = _SUMMARY_BODY + "SELECT * FROM s"
+REVIEW_COUNTS_ACTIVE_USERS_SQL = with_ctes(SUMMARY_CTES, select=
+    "SELECT business_id, n AS cal_review_count, n AS cal_user_count FROM act_c")
 
-COUNT_DIFFERENCES_SQL = _SUMMARY_BODY + """
+BUSINESS_SUMMARY_SQL = with_ctes(SUMMARY_CTES, select="SELECT * FROM bs")
+
+BUSINESS_SUMMARY_ALL_BUSINESSES_SQL = with_ctes(SUMMARY_CTES, select="SELECT * FROM s")
+
+COUNT_DIFFERENCES_SQL = with_ctes(SUMMARY_CTES, select="""
 SELECT business_id, review_count_recorded, review_count_all_user,
        review_count_all_user - review_count_recorded AS difference
-FROM s WHERE review_count_active_user > 0
-"""
+FROM bs""")
 
-COUNT_RECONCILIATION_SQL = _SUMMARY_BODY + """
-, d AS (SELECT review_count_all_user - review_count_recorded AS difference
-        FROM s WHERE review_count_active_user > 0)
-SELECT CASE WHEN difference IS NULL THEN 'unknown' WHEN difference > 0 THEN 'more'
-            WHEN difference = 0 THEN 'equal' ELSE 'fewer' END AS outcome,
-       count(*) AS businesses, sum(difference) AS total_difference
-FROM d GROUP BY 1
-"""
+COUNT_RECONCILIATION_SQL = with_ctes(SUMMARY_CTES, select="""
+SELECT CASE WHEN d IS NULL THEN 'unknown' WHEN d > 0 THEN 'more' WHEN d = 0 THEN 'equal' ELSE 'fewer' END AS outcome,
+       count(*) AS businesses, sum(d) AS total_difference
+FROM (SELECT review_count_all_user - review_count_recorded AS d FROM bs) GROUP BY 1""")
 
-DISTINCT_REVIEWERS_PER_BUSINESS_SQL = f"""
-WITH r AS ({FLAT_REVIEWS_SQL})
-SELECT business_id, count(DISTINCT user_id) AS reviewers, count(*) AS reviews
-FROM r GROUP BY business_id
-"""
+DISTINCT_REVIEWERS_PER_BUSINESS_SQL = with_ctes(SUMMARY_CTES, select="""
+SELECT business_id, count(DISTINCT user_id) AS reviewers, count(*) AS reviews FROM fr GROUP BY business_id""")
 
-BUSINESS_PREFIX_SCAN_SQL = _SUMMARY_BODY + """
-SELECT business_id, name, review_count_recorded FROM s
-WHERE review_count_active_user > 0 AND starts_with(business_id, 'A')
-"""
+BUSINESS_PREFIX_SCAN_SQL = with_ctes(SUMMARY_CTES, select="""
+SELECT business_id, name, review_count_recorded FROM bs WHERE starts_with(business_id, 'A')""")

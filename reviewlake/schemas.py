@@ -80,6 +80,9 @@ FEED = _schema(
     ("arrival_ts", TimestampType()), ("payload", StringType()),
 )
 
+#: The packed keyword index in delimited text: keyword, then '(id1,id2,...)'.
+PACKED_INDEX = _schema(("keyword", StringType()), ("business_id_list", StringType()))
+
 #: Raw listing lines.
 LISTING_LINES = _schema(("received_at", TimestampType()), ("line", StringType()))
 
