@@ -49,6 +49,17 @@ def publish_keyed(df: DataFrame, path: str, key: list[str] | str,
     return target
 
 
+def publish_partitioned(df: DataFrame, path: str, partition_by: str, order_by: list[str]) -> str:
+    """Publish ``df`` as a new version at ``path`` with one sub-folder per value
+    of ``partition_by``; files are range-partitioned and sorted on
+    ``[partition_by] + order_by`` so each folder's files are in that order.
+    Returns the folder of the written version."""
+    target = f"{path.rstrip('/')}/{_version_name()}"
+    (sorted_by_key(df, partition_by, order_by)
+     .write.mode("errorifexists").partitionBy(partition_by).parquet(target))
+    return target
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None."""
     versions = sorted(p for p in list_children(spark, path) if p.rsplit("/", 1)[-1].startswith("v="))
