@@ -139,9 +139,6 @@ SELECT topic_partition, msg_offset, review_id, business_id, review_date,
        CAST(date_diff('day', review_date, CAST(arrival_ts AS DATE)) AS INTEGER) AS lateness_days
 FROM valid WHERE review_date < DATE '2010-01-01'""")
 
-STREAM_DELIVERY_COUNTS_SQL = _feed_sql("""
-SELECT business_id, count(*) AS deliveries FROM valid WHERE business_id IS NOT NULL GROUP BY business_id""")
-
 ARCHIVE_REVIEW_STREAM_SQL = _feed_sql("""
 SELECT topic_partition, msg_offset,
        concat_ws('|', coalesce(review_id, ''), coalesce(business_id, ''), coalesce(user_id, ''),
@@ -149,3 +146,46 @@ SELECT topic_partition, msg_offset,
                  coalesce(review_text, ''), coalesce(type, ''), coalesce(CAST(votes_funny AS VARCHAR), ''),
                  coalesce(CAST(votes_useful AS VARCHAR), ''), coalesce(CAST(votes_cool AS VARCHAR), '')) AS line
 FROM valid""")
+
+
+def latest_versions(reviews: DataFrame, messages: DataFrame) -> DataFrame:
+    """One current version per review_id over the flat reviews (older than
+    any message) and valid messages; the last delivered message wins
+    (arrival_ts, topic_partition, msg_offset). version_count counts every
+    version seen, redeliveries included; a feed row repeated as an exact copy
+    is one delivery.
+
+    One aggregate on review_id with a partial ``max_by``.
+    """
+    order_cols = ["arrival_ts", "topic_partition", "msg_offset"]
+    base = reviews.select(*FLAT_REVIEW_COLUMNS, F.lit(0).alias("_rank"),
+                          *[F.lit(None).cast(t).alias(c) for c, t in
+                            zip(order_cols, ("timestamp", "int", "long"))])
+    msgs = (messages.dropDuplicates(FEED_KEY)
+            .select(*FLAT_REVIEW_COLUMNS, F.lit(1).alias("_rank"), *order_cols))
+    row = F.struct(*FLAT_REVIEW_COLUMNS)
+    order = F.struct("_rank", *order_cols)
+    merged = base.unionByName(msgs).groupBy("review_id").agg(
+        F.max_by(row, order).alias("w"), F.count(F.lit(1)).alias("version_count"))
+    return merged.select(*[F.col(f"w.{c}").alias(c) for c in FLAT_REVIEW_COLUMNS], "version_count")
+
+
+REVIEW_LATEST_VERSIONS_SQL = "WITH " + ",\n".join(f"{n} AS ({s})" for n, s in _FEED_CTES) + """,
+fr AS (
+  SELECT DISTINCT ON (review_id) review_id, business_id, user_id, stars AS review_stars,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS review_date,
+         replace(replace(text, chr(10), '*'), chr(13), '*') AS review_text, type,
+         votes.funny AS votes_funny, votes.useful AS votes_useful, votes.cool AS votes_cool
+  FROM review),
+allv AS (
+  SELECT *, 0 AS rk, CAST(NULL AS TIMESTAMPTZ) AS a, CAST(NULL AS INTEGER) AS tp, CAST(NULL AS BIGINT) AS o FROM fr
+  UNION ALL
+  SELECT review_id, business_id, user_id, review_stars, review_date, review_text, type, votes_funny,
+         votes_useful, votes_cool, 1, arrival_ts, topic_partition, msg_offset
+  FROM (SELECT DISTINCT * FROM valid))
+SELECT review_id, business_id, user_id, review_stars, review_date, review_text, type, votes_funny,
+       votes_useful, votes_cool, version_count
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY rk DESC, a DESC, tp DESC, o DESC) AS rn,
+             count(*) OVER (PARTITION BY review_id) AS version_count FROM allv)
+WHERE rn = 1"""
