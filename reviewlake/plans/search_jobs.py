@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import index as index_ops
 from reviewlake.operators import search as ops
+from reviewlake.operators import summary as summary_ops
 from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.summary_jobs import summary_frame
 
@@ -103,3 +104,10 @@ def hit_comparison(src: ReviewSources) -> DataFrame:
 def run_search_hit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result counts of the three search methods side by side."""
     return hit_comparison(ReviewSources(spark, data_dir))
+
+
+def run_unsearchable_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexed businesses missing from the summary, with their review counts."""
+    src = ReviewSources(spark, data_dir)
+    counts = summary_ops.review_counts_all_users(src.review_keys("business_id", "user_id"))
+    return ops.unsearchable_businesses(src.flat_business, _postings(src), summary_frame(src), counts)
