@@ -7,9 +7,12 @@
 * reviews: one row per review_id (repeated rows are identical), strict
   yyyy-MM-dd dates, line breaks in the text scrubbed, votes flattened.
 
-Deduplication is a hash aggregate on the key with map-side partial
-aggregation, so even a key repeated across a large share of the rows
-collapses before the shuffle.
+Rows that share a review_id (or user_id) are exact copies of one record, so
+deduplication is ``distinct()`` over the projected columns: a hash aggregate
+with map-side partial aggregation, so even a record copied across a large
+share of the rows collapses before the shuffle. (A key-only
+``dropDuplicates`` would have to carry the text columns through a sort-based
+aggregate.)
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def flatten_users(reviewer: DataFrame) -> DataFrame:
     """The flat user table, one row per user_id."""
     return reviewer.select(
         "user_id", "name", "average_stars", "review_count", "type", *_votes()
-    ).dropDuplicates(["user_id"])
+    ).distinct()
 
 
 def review_columns(review: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def review_columns(review: DataFrame) -> DataFrame:
 def flatten_reviews(review: DataFrame) -> DataFrame:
     """The flat review table, one row per review_id. A date that is not a
     strict yyyy-MM-dd calendar date becomes null and the review is kept."""
-    return review_columns(review).dropDuplicates(["review_id"])
+    return review_columns(review).distinct()
 
 
 def unique_reviews(review: DataFrame, *columns: str) -> DataFrame:
@@ -75,7 +78,7 @@ def unique_reviews(review: DataFrame, *columns: str) -> DataFrame:
     keeps it narrow when the long review text is not needed.
     """
     cols = ["review_id"] + [c for c in columns if c != "review_id"]
-    return review.select(*cols).dropDuplicates(["review_id"])
+    return review.select(*cols).distinct()
 
 
 # Reference SQL (DuckDB) for the flat tables over the source tables business,

@@ -91,7 +91,7 @@ def in_date_pattern(review: DataFrame, pattern: str = "2010.*") -> DataFrame:
     """Raw reviews whose date text matches ``pattern`` as a whole, one row per
     review_id. The filter runs before the deduplication shuffle."""
     whole = F.col("date").rlike(rf"\A(?:{pattern})\z")
-    return review.select("review_id", "date").where(whole).dropDuplicates(["review_id"])
+    return review.select("review_id", "date").where(whole).distinct()
 
 
 # Reference SQL (DuckDB) over the source table review.

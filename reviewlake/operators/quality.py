@@ -12,7 +12,7 @@ def invalid_dates(review: DataFrame) -> DataFrame:
     """review_id and raw date of reviews whose date is null or not a strict
     yyyy-MM-dd calendar date, one row per review_id."""
     bad = F.col("date").isNull() | strict_date("date").isNull()
-    return review.select("review_id", "date").where(bad).dropDuplicates(["review_id"])
+    return review.select("review_id", "date").where(bad).distinct()
 
 
 def reference_problems(review: DataFrame, business: DataFrame, reviewer: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def reference_problems(review: DataFrame, business: DataFrame, reviewer: DataFra
     business ids, then only reviews that name a user left-join the distinct
     user ids, so null user ids never gather in one join partition.
     """
-    reviews = review.select("review_id", "business_id", "user_id").dropDuplicates(["review_id"])
+    reviews = review.select("review_id", "business_id", "user_id").distinct()
     known_b = business.select("business_id").distinct().withColumn("_kb", F.lit(True))
     known_u = reviewer.select("user_id").distinct().withColumn("_ku", F.lit(True))
     with_b = reviews.join(known_b, "business_id", "left")

@@ -37,7 +37,7 @@ def active_users(users: DataFrame, min_reviews: int = ACTIVE_MIN_REVIEWS) -> Dat
     not active. Returns user_id and review_count."""
     return (users.where(F.col("review_count") >= min_reviews)
             .select("user_id", "review_count")
-            .dropDuplicates(["user_id"]))
+            .distinct())
 
 
 def _count_columns(active_flag: str | None = None) -> list:
