@@ -15,9 +15,10 @@ a hot day is spread over many cells.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.ordering import number_by_cells
 from reviewlake.functions.sql import with_ctes
 from reviewlake.operators.summary import SUMMARY_CTES
 
@@ -55,17 +56,10 @@ def yearly_periods(cutoff: int = CUTOFF_YEAR, last: int = LAST_YEAR) -> list[str
 
 def number_in_date_order(reviews: DataFrame, group: str = "period",
                          bucket_chars: int = ORDER_BUCKET_CHARS) -> DataFrame:
-    """Add ``seq``: 1, 2, ... within ``group`` by review_date, then review_id."""
-    cell = [group, "review_date", "_cell"]
-    keyed = reviews.withColumn("_cell", F.substring("review_id", 1, bucket_chars))
-    counts = keyed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(group).orderBy("review_date", "_cell")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*cell, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*cell).orderBy("review_id")
-    return (keyed.join(offsets, cell)
-            .withColumn("seq", (F.col("_offset") + F.row_number().over(within)).cast("long"))
-            .drop("_cell", "_offset"))
+    """Add ``seq``: 1, 2, ... within ``group`` by review_date, then review_id
+    (rows need a non-null review_date)."""
+    cells = {"_day": F.col("review_date"), "_cell": F.substring("review_id", 1, bucket_chars)}
+    return number_by_cells(reviews, [group], cells, [F.asc("_day"), F.asc("_cell")], [F.asc("review_id")])
 
 
 def chronological_order(reviews: DataFrame, **bounds) -> DataFrame:

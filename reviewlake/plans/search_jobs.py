@@ -76,15 +76,15 @@ def run_full_scan_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_scan_search(ReviewSources(spark, data_dir))
 
 
-def top_results(results: DataFrame, k: int = 11) -> DataFrame:
-    """The ``k`` best results per search; the filter on the window rank plans
-    as a per-partition group limit before the final window."""
-    return results.where(F.col("rank") <= k)
+def top_results(src: ReviewSources, k: int = 11) -> DataFrame:
+    """The ``k`` best indexed results per search; the rank filter plans as a
+    per-partition group limit before the final window."""
+    return indexed_search(src, top=k)
 
 
 def run_top_results_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven best indexed results of each search."""
-    return top_results(indexed_search(ReviewSources(spark, data_dir)))
+    return top_results(ReviewSources(spark, data_dir))
 
 
 def hit_comparison(src: ReviewSources) -> DataFrame:

@@ -34,7 +34,7 @@ def test_search_modes_nest(src):
 
 def test_top_results_keep_eleven(src):
     full = search_jobs.indexed_search(src).groupBy("query_id").count()
-    top = search_jobs.top_results(search_jobs.indexed_search(src)).groupBy("query_id").count()
+    top = search_jobs.top_results(src).groupBy("query_id").count()
     got = {r["query_id"]: r["count"] for r in top.collect()}
     assert got == {r["query_id"]: min(11, r["count"]) for r in full.collect()}
 
