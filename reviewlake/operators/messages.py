@@ -35,7 +35,9 @@ def review_payload(reviews: DataFrame, sep: str = CTRL_A) -> DataFrame:
 
 
 def _fields():
-    stripped = F.regexp_replace("payload", rf"{CTRL_A}+\z", "")
+    # rtrim looks only at the tail; a regex would scan the whole (often long)
+    # message each time the split is evaluated.
+    stripped = F.rtrim("payload", F.lit(CTRL_A))
     return F.split(stripped, CTRL_A, -1)
 
 
