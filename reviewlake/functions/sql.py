@@ -1,4 +1,4 @@
-"""Assembling reference SQL from named common table expressions."""
+"""Assembling expected-result SQL from named common table expressions."""
 
 from __future__ import annotations
 

@@ -86,7 +86,7 @@ def approx_top_keywords(business: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("approx_postings"), F.asc("keyword")).limit(k)
 
 
-# Reference SQL (DuckDB) over the source table business.
+# Expected results as DuckDB SQL over the source table business.
 #: Named steps: flat business rows and one row per posting (``p``).
 POSTING_CTES = [
     ("fb", FLAT_BUSINESS_SQL),

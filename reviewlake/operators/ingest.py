@@ -81,8 +81,8 @@ def unique_reviews(review: DataFrame, *columns: str) -> DataFrame:
     return review.select(*cols).distinct()
 
 
-# Reference SQL (DuckDB) for the flat tables over the source tables business,
-# reviewer and review; used by tests and composed into other reference queries.
+# Expected results as DuckDB SQL for the flat tables over the source tables business,
+# reviewer and review; used by tests and composed into the other expected-result queries.
 FLAT_BUSINESS_SQL = """
 SELECT business_id, name,
        replace(replace(array_to_string(categories, ', '), '"', ''), ',', '#') AS categories,

@@ -90,8 +90,8 @@ def quarantine_listings(lines: DataFrame) -> DataFrame:
     return with_decoding(lines).where(F.col("reason").isNotNull()).select("received_at", "line", "reason")
 
 
-# Text patterns of the original line extraction. "S" in the original stands
-# for exactly one white-space character.
+# Text patterns of the line extraction; each \s stands for exactly one
+# white-space character.
 _NEIGHBORHOODS_EMPTY = r'"neighborhoods":\s\[\],\s'
 _CATEGORIES_VALUE = r'(?s)"categories":\s\[(.*?)\]'
 _CATEGORIES_MEMBER = r'(?s)"categories":\s\[.*?\],'
@@ -158,7 +158,7 @@ def upsert_listings(business: DataFrame, listings: DataFrame) -> DataFrame:
     return merged.select(*[F.col(f"w.{c}").alias(c) for c in FLAT_BUSINESS_COLUMNS], F.col("w.updated_at").alias("updated_at"))
 
 
-# Reference SQL (DuckDB) over the source tables listing_updates and business.
+# Expected results as DuckDB SQL over the source tables listing_updates and business.
 _DECODE_CTES = """
 WITH l AS (
   SELECT received_at, line,

@@ -100,7 +100,7 @@ def archive_lines(messages: DataFrame, sep: str = "|") -> DataFrame:
     return messages.select("topic_partition", "msg_offset", delimited_line(FLAT_REVIEW_COLUMNS, sep).alias("line"))
 
 
-# Reference SQL (DuckDB) over the source table review_feed.
+# Expected results as DuckDB SQL over the source table review_feed.
 _FEED_CTES = [
     ("fs", """
        SELECT *, string_split(regexp_replace(payload, '\\x01+$', ''), chr(1)) AS f FROM review_feed"""),

@@ -88,7 +88,7 @@ def in_date_pattern(review: DataFrame, pattern: str = "2010.*") -> DataFrame:
     return review.select("review_id", "date").where(whole).distinct()
 
 
-# Reference SQL (DuckDB) over the source table review.
+# Expected results as DuckDB SQL over the source table review.
 PERIOD_CTES = [
     ("per", """
        SELECT *, CASE WHEN year(review_date) BETWEEN 2000 AND 2009 THEN 'before_2010'

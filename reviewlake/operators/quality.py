@@ -35,7 +35,7 @@ def reference_problems(review: DataFrame, business: DataFrame, reviewer: DataFra
             .where(F.col("problem").isNotNull()))
 
 
-# Reference SQL (DuckDB) over the source tables review, business and reviewer.
+# Expected results as DuckDB SQL over the source tables review, business and reviewer.
 INVALID_REVIEW_DATES_SQL = """
 SELECT DISTINCT review_id, date FROM review
 WHERE date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

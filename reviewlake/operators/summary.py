@@ -139,7 +139,7 @@ def approx_distinct_reviewers(review: DataFrame, relative_error: float = 0.01) -
         F.approx_count_distinct("user_id", relative_error).cast("double").alias("approx_reviewers"))
 
 
-# Reference SQL (DuckDB) over the source tables business, reviewer and review.
+# Expected results as DuckDB SQL over the source tables business, reviewer and review.
 ACTIVE_USERS_SQL = "SELECT DISTINCT user_id, review_count FROM reviewer WHERE review_count >= 10"
 
 #: Named steps of the summary: flat business and reviews, active users, both

@@ -169,7 +169,7 @@ def run_nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_refresh(ReviewSources(spark, data_dir), run_folder(spark, "nightly"))
 
 
-# Reference SQL (DuckDB) over the source tables business, reviewer and review.
+# Expected results as DuckDB SQL over the source tables business, reviewer and review.
 _LINE = ("concat_ws(chr(1), coalesce(review_id, ''), coalesce(business_id, ''), coalesce(user_id, ''), "
          "coalesce(CAST(review_stars AS VARCHAR), ''), coalesce(CAST(review_date AS VARCHAR), ''), "
          "coalesce(review_text, ''), coalesce(type, ''), coalesce(CAST(votes_funny AS VARCHAR), ''), "

@@ -1,5 +1,5 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same
-source tables."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the
+same source tables."""
 
 from __future__ import annotations
 
