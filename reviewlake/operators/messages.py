@@ -138,7 +138,7 @@ REJECTED_REVIEW_MESSAGES_SQL = _feed_sql(
 
 LATE_REVIEW_MESSAGES_SQL = _feed_sql("""
 SELECT topic_partition, msg_offset, review_id, business_id, review_date,
-       CAST(date_diff('day', review_date, CAST(arrival_ts AS DATE)) AS INTEGER) AS lateness_days
+       CAST(date_diff('day', review_date, CAST(timezone('UTC', arrival_ts) AS DATE)) AS INTEGER) AS lateness_days
 FROM valid WHERE review_date < DATE '2010-01-01'""")
 
 ARCHIVE_REVIEW_STREAM_SQL = _feed_sql("""
