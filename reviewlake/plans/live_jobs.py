@@ -41,6 +41,13 @@ def run_stream_review_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_store(spark, layout)
 
 
+def run_review_store_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review store after streaming the whole feed, published as one
+    keyed table sorted by review_id."""
+    src, layout = _live(spark, data_dir)
+    return store.snapshot_store(spark, layout, run_folder(spark, "review_store_snapshot"))
+
+
 def run_stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages delivered per business, duplicates included."""
     src, layout = _live(spark, data_dir)
