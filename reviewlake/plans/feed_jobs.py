@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.sql import with_ctes
 from reviewlake.operators import messages, periods
+from reviewlake.operators.summary import SUMMARY_CTES
 from reviewlake.plans.sources import ReviewSources
+from reviewlake.plans.table_jobs import FLAT_REVIEW_LINE_SQL
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import sorted_by_key
 
@@ -50,3 +53,9 @@ def run_publish_review_messages(spark: SparkSession, data_dir: str) -> DataFrame
     path = run_folder(spark, "review_messages")
     publish_messages(msgs, path)
     return msgs
+
+
+# Expected results as DuckDB SQL over the source table review.
+PUBLISH_REVIEW_MESSAGES_SQL = with_ctes(SUMMARY_CTES, periods.PERIOD_CTES, select=f"""
+SELECT review_id, row_number() OVER (ORDER BY review_date, review_id) AS seq, {FLAT_REVIEW_LINE_SQL} AS payload
+FROM sliced WHERE period = '2010'""")

@@ -170,15 +170,16 @@ def run_nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected results as DuckDB SQL over the source tables business, reviewer and review.
-_LINE = ("concat_ws(chr(1), coalesce(review_id, ''), coalesce(business_id, ''), coalesce(user_id, ''), "
+#: One flat review row as its U+0001-delimited line.
+FLAT_REVIEW_LINE_SQL = ("concat_ws(chr(1), coalesce(review_id, ''), coalesce(business_id, ''), coalesce(user_id, ''), "
          "coalesce(CAST(review_stars AS VARCHAR), ''), coalesce(CAST(review_date AS VARCHAR), ''), "
          "coalesce(review_text, ''), coalesce(type, ''), coalesce(CAST(votes_funny AS VARCHAR), ''), "
          "coalesce(CAST(votes_useful AS VARCHAR), ''), coalesce(CAST(votes_cool AS VARCHAR), ''))")
 
-EXPORT_DELIMITED_REVIEWS_SQL = with_ctes(summary_ops.SUMMARY_CTES, select=f"SELECT review_id, {_LINE} AS line FROM fr")
+EXPORT_DELIMITED_REVIEWS_SQL = with_ctes(summary_ops.SUMMARY_CTES, select=f"SELECT review_id, {FLAT_REVIEW_LINE_SQL} AS line FROM fr")
 
 DELIMITED_ROUND_TRIP_SQL = with_ctes(summary_ops.SUMMARY_CTES, [
-    ("lines", f"SELECT string_split({_LINE}, chr(1)) AS f FROM fr"),
+    ("lines", f"SELECT string_split({FLAT_REVIEW_LINE_SQL}, chr(1)) AS f FROM fr"),
 ], select="""
 SELECT nullif(f[1], '') AS review_id, nullif(f[2], '') AS business_id, nullif(f[3], '') AS user_id,
        TRY_CAST(nullif(f[4], '') AS INTEGER) AS review_stars,
