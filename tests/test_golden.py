@@ -205,3 +205,23 @@ def test_ingest_edge_cases(spark):
     assert got["r2"] == (None, "a|\"q\" ", None)
     assert got["r3"] == (None, "", None)
     assert len(got) == 3
+
+
+def test_earlier_delivery_in_later_batch_replaces_version(spark, raw, scratch):
+    _, _, reviews = raw
+    flat = ingest.flatten_reviews(reviews)
+    base = {r["review_id"]: r["payload"] for r in review_payload(flat).collect()}["r4"]
+    # Made-up resubmission of r4 under another business.
+    moved = base.replace("b2", "b7", 1)
+    t0 = datetime(2014, 3, 1, tzinfo=timezone.utc)
+    late_partition = [(1, 10, t0.replace(minute=5), base)]
+    early_partition = [(0, 3, t0.replace(minute=1), moved)]
+    layout = store.StoreLayout(os.path.join(scratch, "store"))
+    store.seed_history(layout, flat.where(F.col("review_id") == "r1"))
+    store.apply_feed_batch(layout, spark.createDataFrame(late_partition, FEED), 0)
+    assert _pairs(store.read_new_counts(spark, layout), "business_id", "review_count_new") == [("b2", 1)]
+    store.apply_feed_batch(layout, spark.createDataFrame(early_partition, FEED), 1)
+    stored = {r["review_id"]: r["business_id"] for r in store.read_store(spark, layout).collect()}
+    assert stored == {"r1": "b1", "r4": "b7"}
+    assert _pairs(store.read_new_counts(spark, layout), "business_id", "review_count_new") == [("b7", 1)]
+    assert _pairs(store.read_delivery_counts(spark, layout), "business_id", "deliveries") == [("b2", 1), ("b7", 1)]
