@@ -44,21 +44,20 @@ def run_delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited(spark, path, FLAT_REVIEW)
 
 
-def columnar_copy(text_path: str, copy_path: str, spark: SparkSession, fmt: str = "parquet") -> DataFrame:
-    """Keep a columnar copy of a delimited review table next to it."""
-    read_delimited(spark, text_path, FLAT_REVIEW).write.mode("errorifexists").format(fmt).save(copy_path)
-    return spark.read.format(fmt).load(copy_path)
+def columnar_copy(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a columnar copy of ``df`` (Parquet or ORC) and return it read back."""
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
-def run_columnar_review_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_columnar_review_copy(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """A columnar copy of the flat review table, written next to its text
     form and read back. The copy is taken from the typed flat table so no
-    value changes (text export would turn empty strings into nulls)."""
+    value changes (the text form turns empty strings into nulls)."""
     folder = run_folder(spark, "reviews")
     src = ReviewSources(spark, data_dir)
     export_reviews(src, f"{folder}/text")
-    src.flat_reviews.write.mode("errorifexists").parquet(f"{folder}/columnar")
-    return spark.read.parquet(f"{folder}/columnar")
+    return columnar_copy(src.flat_reviews, f"{folder}/columnar", fmt)
 
 
 def write_interchange_tables(src: ReviewSources, folder: str) -> dict[str, tuple[str, StructType]]:

@@ -83,12 +83,8 @@ FEED = _schema(
 #: The packed keyword index in delimited text: keyword, then '(id1,id2,...)'.
 PACKED_INDEX = _schema(("keyword", StringType()), ("business_id_list", StringType()))
 
-#: Raw listing lines.
-LISTING_LINES = _schema(("received_at", TimestampType()), ("line", StringType()))
-
 #: Search requests.
 SEARCHES = _schema(("query_id", LongType()), ("submitted_at", TimestampType()), ("text", StringType()))
 
 FLAT_REVIEW_COLUMNS = FLAT_REVIEW.fieldNames()
 FLAT_BUSINESS_COLUMNS = FLAT_BUSINESS.fieldNames()
-FLAT_USER_COLUMNS = FLAT_USER.fieldNames()

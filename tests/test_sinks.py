@@ -46,3 +46,11 @@ def test_external_table_reads_by_position(spark, scratch):
     register_external_table(spark, "test_reviews_ext", path, FLAT_REVIEW)
     row = spark.sql("SELECT review_id, user_id, review_stars, review_text, votes_cool FROM test_reviews_ext").first()
     assert tuple(row) == ("r1", None, 5, "t|x", 3)
+
+
+def test_columnar_copy_orc(spark, scratch):
+    from reviewlake.plans.table_jobs import columnar_copy
+
+    df = spark.createDataFrame([("r1", "b1", None, 5, None, "t", "review", 1, 2, 3)], FLAT_REVIEW)
+    back = columnar_copy(df, os.path.join(scratch, "orc"), fmt="orc")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
