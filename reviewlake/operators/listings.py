@@ -50,14 +50,25 @@ def _typed(v: Column, key: str, kind: str) -> Column:
 
 def with_decoding(lines: DataFrame) -> DataFrame:
     """Listing lines with ``_v`` (the parsed JSON) and ``reason``: null for a
-    listing, ``not_json`` or ``no_business_id`` otherwise."""
-    v = F.call_function("try_parse_json", F.col("line"))
+    listing, ``not_json`` or ``no_business_id`` otherwise.
+
+    The line is parsed wrapped in brackets: one complete object gives a
+    one-element array, while concatenated objects or trailing text make the
+    wrapped text invalid JSON (a parser would otherwise stop after the first
+    value and ignore the rest).
+    """
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), F.col("line"), F.lit("]")))
     shape = F.col("line").rlike(r"\A\s*\{[\s\S]*\}\s*\z")
-    is_object = shape & F.coalesce(F.call_function("schema_of_variant", F.col("_v")).startswith("OBJECT"), F.lit(False))
+    is_object = (shape
+                 & F.coalesce(F.call_function("schema_of_variant", F.col("_v")).startswith("OBJECT"), F.lit(False))
+                 & F.call_function("variant_get", F.col("_wrapped"), F.lit("$[1]")).isNull())
     bid = _typed(F.col("_v"), "business_id", "string")
     reason = (F.when(~is_object, "not_json")
               .when(bid.isNull() | (bid == ""), "no_business_id"))
-    return lines.withColumn("_v", v).withColumn("reason", reason)
+    return (lines.withColumn("_wrapped", wrapped)
+            .withColumn("_v", F.call_function("variant_get", F.col("_wrapped"), F.lit("$[0]")))
+            .withColumn("reason", reason)
+            .drop("_wrapped"))
 
 
 def decoded_listing_columns(v: Column) -> list[Column]:
