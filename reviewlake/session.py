@@ -80,3 +80,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/reviewlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` into the shared checkpoint folder and cut its
+    lineage (a reliable checkpoint survives the loss of executors)."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
