@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm.joins import sized
 from reviewlake.llm.text import lower_ascii, read_documents
 
 #: DuckDB SQL for the result of :func:`run_exact_copies`.
@@ -35,8 +36,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Texts are equal when they are identical after lower-casing A-Z; null counts
     as empty. The row with the largest id stays; ids that are null lose to any
-    other and stay only in a group without ids. A row delivered twice (same id,
-    same text) is marked alike both times; :func:`drop_copies` keeps one.
+    other and stay only in a group without ids. Rows with the same id and the
+    same text are one document delivered twice and are marked alike.
     """
     body = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(F.col(id_col).alias("doc_id"), body.alias("body")).withColumn("digest", digest(F.col("body")))
@@ -49,13 +50,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each text, with all columns."""
-    stay = (find_copies(docs, id_col, text_col).where("kept").groupBy("doc_id", "text_sha256").agg(F.lit(1).alias("one"))
-            .select(F.col("doc_id").alias("_stay_id"), F.col("text_sha256").alias("_stay_sha")))
-    body = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
-    keyed = docs.withColumn("_sha", F.sha2(body, 256))
-    same = F.col("_sha").eqNullSafe(F.col("_stay_sha")) & F.col(id_col).eqNullSafe(F.col("_stay_id"))
-    return keyed.join(stay, same, "left_semi").dropDuplicates([id_col, "_sha"]).drop("_sha")
+    """One row of ``docs`` for each text, the one that stays, with all columns."""
+    rows = find_copies(docs, id_col, text_col).groupBy("doc_id", "digest").agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("deliveries"))
+    # Rows that go, and those that stay but were delivered more than once.
+    touched = sized(rows.where("NOT kept OR deliveries > 1").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "kept"))
+    digest = F.md5(lower_ascii(F.coalesce(F.col(text_col), F.lit(""))))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    repeated = docs.withColumn("_key", digest).join(touched.where("kept"), same, "left_semi").dropDuplicates([id_col, "_key"])
+    return docs.join(touched, same, "left_anti").unionByName(repeated.drop("_key"))
 
 
 def run_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake.llm.joins import sized
 from reviewlake.llm.prefix_sums import add_sums_before, cell_offsets
 from reviewlake.llm.text import count_words, read_documents
 from reviewlake.session import reliable_checkpoint
@@ -20,8 +21,6 @@ from reviewlake.session import reliable_checkpoint
 WEIGHTS = (1, 2, 3)
 #: How often a source may be repeated at most.
 MAX_EPOCHS = 3
-#: Up to so many sources, their cuts are sent to every task.
-BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -87,11 +86,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epoch
     within = 2 * F.col("before") + F.col("size") <= 2 * F.col("rest")
     cuts = takes.groupBy(F.col("source").alias("_source")).agg(
         F.max(F.when(within, F.col("key"))).alias("_cut"), F.max("epochs").alias("_epochs"))
-    cuts = reliable_checkpoint(cuts)
-    if cuts.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        cuts = F.broadcast(cuts)
     in_cut = F.coalesce(_random_key(id_col, text_col, seed) <= F.col("_cut"), F.lit(False)).cast("int")
-    return (docs.join(cuts, F.col(source_col).eqNullSafe(F.col("_source")))
+    return (docs.join(sized(cuts), F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumn("_times", (F.col("_epochs") + in_cut).cast("int"))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times"))))
             .select(*[docs[c] for c in docs.columns]))

@@ -19,54 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm.arrays import Hasher, join_ranges, scramble, slices
 from reviewlake.llm.text import read_documents
 
 #: The character that stands for a blank in pieces, and one beyond Unicode for its literal use in a text.
 BLANK, LITERAL_BLANK = 0x2581, 0x110000
-#: Characters that are worked on together.
-SLICE_CHARS = 4_000_000
-
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-_computed: dict[np.uint64, np.ndarray] = {}
-
-
-def _powers(n: int, base: np.uint64) -> np.ndarray:
-    """base ** 0 to base ** n, modulo 2 ** 64; kept for the next call."""
-    if len(_computed.get(base, ())) <= n:
-        out = np.full(max(n, SLICE_CHARS) + 1, base, np.uint64)
-        out[0] = 1
-        _computed[base] = np.cumprod(out, dtype=np.uint64)
-    return _computed[base][: n + 1]
-
-
-class _Hasher:
-    """Hashes of any substrings of one array of characters, from running sums."""
-
-    def __init__(self, chars: np.ndarray):
-        mixed = chars.astype(np.uint64) + np.uint64(1)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        self.sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum((mixed ^ (mixed >> np.uint64(31))) * _powers(len(chars), _BASE)[:-1], out=self.sums[1:])
-        self.inverse = _powers(len(chars), _INVERSE)
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.inverse[start]
-
-    def of_length(self, n: int) -> np.ndarray:
-        """The hashes of all substrings of n characters, by their start."""
-        return (self.sums[n:] - self.sums[:-n]) * self.inverse[: len(self.sums) - n]
-
-
-def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all given ranges, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 @dataclass(frozen=True)
 class PieceTable:
     """A vocabulary: the hashes of its pieces in order, their ids and scores;
@@ -94,7 +51,7 @@ class PieceTable:
         scores = np.array([model.get_score(i) for i in plain])
         if scores.min() < -1000:
             scores = -np.log1p(np.minimum(-scores, size))
-        hashes = np.array([_Hasher(np.array([ord(c) for c in w]))(np.array([0]), np.array([len(w)]))[0] for w in words])
+        hashes = np.array([Hasher(scramble(np.array([ord(c) for c in w])))(np.array([0]), np.array([len(w)]))[0] for w in words])
         order = np.argsort(hashes)
         spelled = [b""] * size
         for i, word in zip(plain, words, strict=True):
@@ -124,7 +81,7 @@ def _solve(chars: np.ndarray, lengths: np.ndarray, table: PieceTable, seen: np.n
     starts = np.cumsum(lengths) - lengths
     room = np.repeat(starts + lengths, lengths) - np.arange(len(chars))
     longest = min(table.longest, int(lengths.max(initial=1)))
-    hasher = _Hasher(chars)
+    hasher = Hasher(scramble(chars))
     # Edges by length and start. Every character has one, if only by its bytes.
     edge = np.full((longest + 1, len(chars)), -1, np.int32)
     for n in range(1, longest + 1):
@@ -169,7 +126,7 @@ def _solve(chars: np.ndarray, lengths: np.ndarray, table: PieceTable, seen: np.n
     ids = np.repeat(table.ids[found], size)
     spell = np.repeat(found < 0, size)
     if spell.any():
-        nth = _gather(np.zeros(len(size), np.int64), size)[spell]
+        nth = join_ranges(np.zeros(len(size), np.int64), size)[spell]
         code, size_of = np.repeat(code, size)[spell], np.repeat(size, size)[spell]
         lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[size_of]
         tail = code >> (6 * (size_of - 1 - nth))
@@ -191,28 +148,20 @@ def _encode_texts(texts: list[str], table: PieceTable, seen: np.ndarray) -> tupl
     first[1:-1] |= (blank[1:] & ~blank[:-1]) | line[1:] | line[:-1]
     starts = np.flatnonzero(first[:-1])
     lengths = np.diff(np.append(starts, len(chars)))
-    _, where, which = np.unique(_Hasher(chars)(starts, starts + lengths), return_index=True, return_inverse=True)
-    ids, counts = _solve(chars[_gather(starts[where], lengths[where])], lengths[where], table, seen)
-    pieces = ids[_gather((np.cumsum(counts) - counts)[which], counts[which])]
+    _, where, which = np.unique(Hasher(scramble(chars))(starts, starts + lengths), return_index=True, return_inverse=True)
+    ids, counts = _solve(chars[join_ranges(starts[where], lengths[where])], lengths[where], table, seen)
+    pieces = ids[join_ranges((np.cumsum(counts) - counts)[which], counts[which])]
     text_of = np.repeat(np.arange(len(texts)), sizes)[starts]
     return pieces, np.bincount(text_of, weights=counts[which], minlength=len(texts)).astype(np.int64)
 
 
-def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in runs of about SLICE_CHARS; a longer row is alone."""
-    run = np.cumsum(sizes) // SLICE_CHARS
-    edges = np.flatnonzero(np.diff(run, prepend=-1, append=-1))
-    for start, end in zip(edges[:-1], edges[1:], strict=True):
-        yield batch.slice(start, end - start)
-
-
 def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, text and ``pieces``, the ids of the text's best segmentation.
     Null and empty texts have no pieces."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _prefilter(table)
         for batch in batches:
-            for part in _slices(batch, np.array([len(t) for t in batch["text"].to_pylist()])):
+            for part in slices(batch, np.array([len(t) for t in batch["text"].to_pylist()])):
                 pieces, counts = _encode_texts(part["text"].to_pylist(), table, seen)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(pieces, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "text", "pieces"])
@@ -229,10 +178,10 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
         letters = np.frombuffer(b"".join(table.spelled), np.uint8)
         starts = np.cumsum(lengths) - lengths
         for batch in batches:
-            for part in _slices(batch, 4 * batch["pieces"].value_lengths().to_numpy(zero_copy_only=False)):
+            for part in slices(batch, 4 * batch["pieces"].value_lengths().to_numpy(zero_copy_only=False)):
                 counts = part["pieces"].value_lengths().to_numpy(zero_copy_only=False)
                 ids = part["pieces"].flatten().to_numpy()
-                spelled = letters[_gather(starts[ids], lengths[ids])]
+                spelled = letters[join_ranges(starts[ids], lengths[ids])]
                 ends = np.append(0, np.cumsum(lengths[ids]))[np.append(0, np.cumsum(counts))]
                 # The blank before a text's first word is not part of it.
                 keep = np.ones(len(spelled), bool)

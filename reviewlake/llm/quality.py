@@ -38,17 +38,20 @@ class RuleModel:
     intercept: float
     rules: tuple[tuple[tuple[Condition, ...], float], ...]
 
-    def score(self) -> Column:
+    def score(self, within: str = "") -> Column:
+        """The score as an expression over the statistics' columns, or the
+        fields of the struct column ``within``."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
-            total = total + F.when(_holds(rule), F.lit(weight)).otherwise(F.lit(0.0))
+            total = total + F.when(_holds(rule, within), F.lit(weight)).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(rule: tuple[Condition, ...]) -> Column:
+def _holds(rule: tuple[Condition, ...], within: str = "") -> Column:
     found = F.lit(True)
     for name, above, threshold in rule:
-        found = found & ((F.col(name) > threshold) if above else (F.col(name) <= threshold))
+        value = F.col(f"{within}.{name}" if within else name)
+        found = found & ((value > threshold) if above else (value <= threshold))
     return found
 
 
@@ -132,8 +135,7 @@ def score_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: RuleModel) -> DataFrame:
     """The documents that are not rejected, with all columns."""
     statistics = F.struct(*_named(text_statistics(F.coalesce("text", F.lit("")))))
-    return (docs.withColumn("_statistics", statistics).select("*", F.col("_statistics.*"))
-            .where(model.score() >= ACCEPT_SCORE).select(*[F.col(c) for c in docs.columns]))
+    return docs.withColumn("_statistics", statistics).where(model.score("_statistics") >= ACCEPT_SCORE).drop("_statistics")
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
