@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import Hasher, join_ranges, scramble, slices
+from reviewlake.llm.arrays import Hasher, join_ranges, scramble, slices, text_slices
 from reviewlake.llm.text import read_documents
 
 #: The character that stands for a blank in pieces, and one beyond Unicode for its literal use in a text.
@@ -140,7 +141,7 @@ def _encode_texts(texts: list[str], table: PieceTable, seen: np.ndarray) -> tupl
     chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     if not len(chars):
         return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-    chars = np.select([chars == BLANK, chars == 0x20], [LITERAL_BLANK, BLANK], chars.astype(np.int64))
+    chars = np.where(chars == BLANK, np.uint32(LITERAL_BLANK), np.where(chars == 0x20, np.uint32(BLANK), chars))
     sizes = np.array([len(t) + 1 if t else 0 for t in texts])
     first = np.zeros(len(chars) + 1, bool)
     first[np.cumsum(sizes) - sizes] = True
@@ -155,53 +156,50 @@ def _encode_texts(texts: list[str], table: PieceTable, seen: np.ndarray) -> tupl
     return pieces, np.bincount(text_of, weights=counts[which], minlength=len(texts)).astype(np.int64)
 
 
+def _decode_texts(pieces: np.ndarray, counts: np.ndarray, table: PieceTable) -> pa.StringArray:
+    """The texts that some pieces spell, of which each text has so many."""
+    lengths = np.array([len(s) for s in table.spelled])
+    letters = np.frombuffer(b"".join(table.spelled), np.uint8)
+    spelled = letters[join_ranges((np.cumsum(lengths) - lengths)[pieces], lengths[pieces])]
+    ends = np.append(0, np.cumsum(lengths[pieces]))[np.append(0, np.cumsum(counts))]
+    # The blank before a text's first word is not part of it.
+    keep = np.ones(len(spelled), bool)
+    keep[ends[:-1][counts > 0]] = False
+    ends = ends - np.append(0, np.cumsum(counts > 0))
+    return pa.StringArray.from_buffers(len(counts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spelled[keep]))
+
+
 def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, text and ``pieces``, the ids of the text's best segmentation.
-    Null and empty texts have no pieces."""
+    """doc_id, ``pieces`` (the ids of the text's best segmentation), n_pieces and
+    ``restored``, whether decoding them gives the text back. Null counts as
+    empty; an empty text has no pieces."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _prefilter(table)
-        for batch in batches:
-            for part in slices(batch, np.array([len(t) for t in batch["text"].to_pylist()])):
-                pieces, counts = _encode_texts(part["text"].to_pylist(), table, seen)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(pieces, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "text", "pieces"])
+        for part in text_slices(batches):
+            pieces, counts = _encode_texts(part["text"].to_pylist(), table, seen)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(pieces, pa.int32()))
+            restored = pc.equal(part["text"], _decode_texts(pieces, counts, table))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(counts, pa.int32()), restored],
+                                             ["doc_id", "pieces", "n_pieces", "restored"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(work, f"doc_id {kind}, text string, pieces array<int>")
+    return texts.mapInArrow(work, f"doc_id {kind}, pieces array<int>, n_pieces int, restored boolean")
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that its ``pieces`` spell."""
+    """doc_id and the text that its ``pieces`` spell."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.array([len(s) for s in table.spelled])
-        letters = np.frombuffer(b"".join(table.spelled), np.uint8)
-        starts = np.cumsum(lengths) - lengths
         for batch in batches:
-            for part in slices(batch, 4 * batch["pieces"].value_lengths().to_numpy(zero_copy_only=False)):
-                counts = part["pieces"].value_lengths().to_numpy(zero_copy_only=False)
-                ids = part["pieces"].flatten().to_numpy()
-                spelled = letters[join_ranges(starts[ids], lengths[ids])]
-                ends = np.append(0, np.cumsum(lengths[ids]))[np.append(0, np.cumsum(counts))]
-                # The blank before a text's first word is not part of it.
-                keep = np.ones(len(spelled), bool)
-                keep[ends[:-1][counts > 0]] = False
-                ends = ends - np.append(0, np.cumsum(counts > 0))
-                text = pa.StringArray.from_buffers(len(part), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spelled[keep]))
-                yield pa.RecordBatch.from_arrays([*part.columns, text], [*part.schema.names, "decoded"])
-
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(work, f"{columns}, decoded string")
-
+            for part in slices(batch, 4 * pc.list_value_length(batch["pieces"]).to_numpy(zero_copy_only=False)):
+                counts = pc.list_value_length(part["pieces"]).to_numpy(zero_copy_only=False)
+                text = _decode_texts(part["pieces"].flatten().to_numpy(), counts, table)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], text], ["doc_id", "text"])
 
-def encode_and_check(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, pieces, n_pieces and whether decoding gives the text back."""
-    table = PieceTable.from_model(model_path)
-    return decode(encode(docs, table), table).select(
-        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored"))
+    return encoded.select("doc_id", "pieces").mapInArrow(work, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
 
 
 def run_piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_and_check(read_documents(spark, data_dir), model)
+    return encode(read_documents(spark, data_dir), PieceTable.from_model(model))
