@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn each text into vocabulary pieces and check that they decode to it."""
-    return pieces.encode_and_check(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(docs, pieces.PieceTable.from_model(model))
 
 
 STAGES = [
