@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters or bytes of text that are worked on together.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
