@@ -8,7 +8,6 @@ without a telling context. Everything is a column expression.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +95,8 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
             total = (state["total"] - term(left) + term(F.greatest(left - 1, F.lit(0))) + term(came + 1) - term(came))
             length = F.least(i, F.lit(window))
             bits = F.log2(length) - total / length
-            return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+            full = i >= F.least(F.size(chars), F.lit(window))
+            return F.struct(total.alias("total"), F.when(full, F.greatest(state["best"], bits)).otherwise(state["best"]).alias("best"))
 
         start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
         return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda state: state["best"])

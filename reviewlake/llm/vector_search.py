@@ -65,7 +65,7 @@ def _search(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, columns: np.n
     # A few candidates are scored in full; the k-th best of them is the first bar.
     some = queries.T @ columns[:, :STRIP]
     some[own[:, None] == ids[:STRIP]] = -np.inf
-    bar = np.partition(some, -k, axis=1)[:, -k].astype(float) if some.shape[1] > k else np.full(len(own), -np.inf)
+    bar = np.partition(some, -k, axis=1)[:, -k] if some.shape[1] > k else np.full(len(own), -np.inf)
     total = np.zeros((len(own), len(ids)), columns.dtype)
     alive = own[:, None] != ids
     for done, step in enumerate(order, 1):
