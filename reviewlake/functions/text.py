@@ -42,8 +42,9 @@ def scrub_escaped_line_breaks(text: Column | str) -> Column:
 
 def strict_date(text: Column | str) -> Column:
     """Date text read strictly as yyyy-MM-dd: a real calendar date with nothing
-    before or after; anything else is null."""
-    return F.try_to_date(_col(text), "yyyy-MM-dd")
+    before or after; anything else, such as a signed or five-digit year, is null."""
+    c = _col(text)
+    return F.when(c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -57,6 +57,17 @@ def with_decoding(lines: DataFrame) -> DataFrame:
     wrapped text invalid JSON (a parser would otherwise stop after the first
     value and ignore the rest).
     """
+    # Of a key that an object repeats, the last value counts.
+    conf, name = lines.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return _decode(lines)
+    finally:
+        conf.set(name, before)
+
+
+def _decode(lines: DataFrame) -> DataFrame:
     wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), F.col("line"), F.lit("]")))
     shape = F.col("line").rlike(r"\A\s*\{[\s\S]*\}\s*\z")
     is_object = (shape

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import index as ops
 from reviewlake.plans.sources import ReviewSources
-from reviewlake.schemas import PACKED_INDEX
-from reviewlake.session import run_folder
-from reviewlake.sources.delimited import read_delimited, write_delimited
+from reviewlake.session import reliable_checkpoint, run_folder
+from reviewlake.sources.delimited import scrub_delimiters, write_delimited
 from reviewlake.sources.keyed import publish_keyed, read_keyed
 
 
@@ -32,23 +31,22 @@ def run_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_index(ReviewSources(spark, data_dir), run_folder(spark, "keyword_index"))
 
 
-def write_packed_index(src: ReviewSources, path: str) -> None:
-    """Write the packed index as U+0001-delimited text: keyword, then list."""
-    write_delimited(ops.pack_index(ops.keyword_index(postings(src))), path)
+def write_packed_index(src: ReviewSources, path: str) -> DataFrame:
+    """Write the packed index as U+0001-delimited text, keyword, then list, and
+    return it as it is. In the text, a line break within a keyword is a '*'."""
+    packed = reliable_checkpoint(ops.pack_index(ops.keyword_index(postings(src))))
+    write_delimited(scrub_delimiters(packed), path)
+    return packed
 
 
 def run_packed_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index in its text interchange form, written and read back."""
-    path = run_folder(spark, "packed_keyword_index")
-    write_packed_index(ReviewSources(spark, data_dir), path)
-    return read_delimited(spark, path, PACKED_INDEX)
+    """The index in its text interchange form, which is also written as files."""
+    return write_packed_index(ReviewSources(spark, data_dir), run_folder(spark, "packed_keyword_index"))
 
 
 def run_unpack_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed text index read back into one row per listed id."""
-    path = run_folder(spark, "packed_keyword_index")
-    write_packed_index(ReviewSources(spark, data_dir), path)
-    return ops.unpack_index(read_delimited(spark, path, PACKED_INDEX))
+    """The packed index turned back into one row per listed id."""
+    return ops.unpack_index(write_packed_index(ReviewSources(spark, data_dir), run_folder(spark, "packed_keyword_index")))
 
 
 def run_keyword_posting_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

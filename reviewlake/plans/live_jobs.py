@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import messages as message_ops
 from reviewlake.operators import periods
-from reviewlake.plans.review_jobs import seed_store, write_period_slices
+from reviewlake.plans.review_jobs import read_period_slices, seed_store, write_period_slices
 from reviewlake.plans.search_jobs import indexed_search
 from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.summary_jobs import publish_summary
@@ -81,7 +81,7 @@ def run_live_search(spark: SparkSession, data_dir: str) -> DataFrame:
     the searches with fresh counts."""
     src = ReviewSources(spark, data_dir)
     split = write_period_slices(src, run_folder(spark, "review_periods"))
-    history = spark.read.parquet(f"{split}/period={periods.history_label()}")
+    history = read_period_slices(spark, split).where(F.col("period") == periods.history_label())
     layout = build_live_store(src, run_folder(spark, "live_store"), history=history)
     return live_search(src, layout)
 

@@ -7,9 +7,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from reviewlake.functions import strict_date
 from reviewlake.operators import periods, quality
 from reviewlake.plans.sources import ReviewSources
+from reviewlake.schemas import FLAT_REVIEW
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import publish_keyed, publish_partitioned, read_keyed
 
@@ -66,24 +69,29 @@ def write_period_slices(src: ReviewSources, path: str) -> str:
                                ["review_date", "review_id"])
 
 
+def read_period_slices(spark: SparkSession, version: str) -> DataFrame:
+    """The slices written to ``version``, of which any may be missing."""
+    return spark.read.schema(StructType([*FLAT_REVIEW.fields, StructField("period", StringType())])).parquet(version)
+
+
 def run_split_reviews_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews split into the history slice and one slice per year."""
     version = write_period_slices(ReviewSources(spark, data_dir), run_folder(spark, "review_periods"))
-    return spark.read.parquet(version).select("review_id", "business_id", "review_date", "period")
+    return read_period_slices(spark, version).select("review_id", "business_id", "review_date", "period")
 
 
 def run_period_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and reviewed businesses per period."""
     src = ReviewSources(spark, data_dir)
     return periods.period_counts(src.review_keys("business_id", "date").select(
-        "business_id", F.try_to_date("date", "yyyy-MM-dd").alias("review_date")))
+        "business_id", strict_date("date").alias("review_date")))
 
 
 def run_reviews_per_business_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per business and period."""
     src = ReviewSources(spark, data_dir)
     return periods.business_period_counts(src.review_keys("business_id", "date").select(
-        "business_id", F.try_to_date("date", "yyyy-MM-dd").alias("review_date")))
+        "business_id", strict_date("date").alias("review_date")))
 
 
 def run_reviews_in_date_pattern(spark: SparkSession, data_dir: str, pattern: str = "2010.*") -> DataFrame:
@@ -94,7 +102,7 @@ def run_reviews_in_date_pattern(spark: SparkSession, data_dir: str, pattern: str
 def run_chronological_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of each year 2010-2013 numbered in replay order."""
     src = ReviewSources(spark, data_dir)
-    reviews = src.review_keys("date").select("review_id", F.try_to_date("date", "yyyy-MM-dd").alias("review_date"))
+    reviews = src.review_keys("date").select("review_id", strict_date("date").alias("review_date"))
     return periods.chronological_order(reviews)
 
 

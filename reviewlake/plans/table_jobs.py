@@ -15,7 +15,7 @@ from reviewlake.operators import summary as summary_ops
 from reviewlake.plans.sources import ReviewSources
 from reviewlake.schemas import FLAT_BUSINESS, FLAT_REVIEW, FLAT_USER, PACKED_INDEX
 from reviewlake.session import run_folder
-from reviewlake.sources.delimited import read_delimited, register_external_table, write_delimited
+from reviewlake.sources.delimited import read_delimited, register_external_table, scrub_delimiters, write_delimited
 from reviewlake.sources.keyed import publish_keyed, read_keyed
 
 
@@ -73,7 +73,7 @@ def write_interchange_tables(src: ReviewSources, folder: str) -> dict[str, tuple
     written = {}
     for name, (df, schema) in tables.items():
         path = f"{folder}/{name}"
-        write_delimited(df, path)
+        write_delimited(scrub_delimiters(df), path)
         written[name] = (path, schema)
     return written
 
@@ -107,7 +107,7 @@ def run_full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "full_refresh")
     src = ReviewSources(spark, data_dir)
     publish_keyed(src.flat_business, f"{folder}/table", "business_id")
-    write_delimited(src.flat_business, f"{folder}/files")
+    write_delimited(scrub_delimiters(src.flat_business), f"{folder}/files")
     return full_refresh(spark, f"{folder}/table", f"{folder}/files", FLAT_BUSINESS, "business_id")
 
 

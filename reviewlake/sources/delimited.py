@@ -27,6 +27,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, mode: str = "er
     to_lines(df, sep).write.mode(mode).text(path)
 
 
+def scrub_delimiters(df: DataFrame) -> DataFrame:
+    """``df`` with each line break and U+0001 inside a text as '*', so that every
+    row is one line of delimited text with all its fields in place."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(name, r"[\r\n\x01]", "*") for name in texts})
+
+
 def _typed(field: Column, dtype) -> Column:
     if isinstance(dtype, StringType):
         return F.when(field != "", field)
