@@ -69,13 +69,12 @@ def review_counts(reviews: DataFrame, users: DataFrame,
     Returns business_id, cal_review_count (all reviews), cal_user_count (all
     reviews naming a user) and active_review_count (reviews by active users).
     """
-    flags = active_users(users, min_reviews).select("user_id", F.lit(True).alias("_active"))
-    slim = reviews.select("review_id", "business_id", "user_id")
-    with_user = slim.where(F.col("user_id").isNotNull()).join(flags, "user_id", "left")
-    without_user = slim.where(F.col("user_id").isNull()).withColumn("_active", F.lit(None).cast("boolean"))
-    return (with_user.unionByName(without_user)
-            .groupBy("business_id")
-            .agg(*_count_columns("_active")))
+    flags = active_users(users, min_reviews).select(F.col("user_id").alias("_user"), F.lit(True).alias("_flag"))
+    # Reviews without a user are spread over the join by their own id, and a match there doesn't count.
+    flagged = (reviews.select("business_id", "user_id", F.coalesce("user_id", "review_id").alias("_user"))
+               .join(flags, "_user", "left")
+               .withColumn("_active", F.col("_flag").isNotNull() & F.col("user_id").isNotNull()))
+    return flagged.groupBy("business_id").agg(*_count_columns("_active"))
 
 
 def business_summary(business: DataFrame, reviews: DataFrame, users: DataFrame,
@@ -127,16 +126,17 @@ def distinct_reviewers(reviews: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("reviewers"), F.count(F.lit(1)).alias("reviews"))
 
 
-def approx_distinct_reviewers(review: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(review: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per business: an estimate of its distinct users.
 
-    A HyperLogLog++ sketch per business is insensitive to repeated rows, so
-    the raw review table is read without the deduplication shuffle: one
-    partially aggregated shuffle on business_id. Small counts are exact in
-    practice (linear counting); the standard error is ``relative_error``.
+    A HyperLogLog sketch is insensitive to repeated rows, so the raw review
+    table is read without the deduplication shuffle: one partially aggregated
+    shuffle on business_id. The sketch of a business with few users is a short
+    list and exact; with 2 ** 14 buckets the standard error is below 1%.
     """
+    sketch = F.hll_sketch_agg("user_id", log_buckets)
     return review.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", relative_error).cast("double").alias("approx_reviewers"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_reviewers"))
 
 
 # Expected results as DuckDB SQL over the source tables business, reviewer and review.
