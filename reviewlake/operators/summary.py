@@ -102,6 +102,21 @@ def business_summary(business: DataFrame, reviews: DataFrame, users: DataFrame,
     )
 
 
+def active_user_ratings(business: DataFrame, reviews: DataFrame, users: DataFrame,
+                        min_reviews: int = ACTIVE_MIN_REVIEWS) -> DataFrame:
+    """Per business with an active-user review: its recorded stars beside the
+    average stars given by active users and by everyone. ``reviews`` holds one
+    row per review_id; null stars are left out of the averages."""
+    flags = active_users(users, min_reviews).select(F.col("user_id").alias("_user"), F.lit(True).alias("_flag"))
+    active = F.col("_flag").isNotNull() & F.col("user_id").isNotNull()
+    ratings = (reviews.select("business_id", "user_id", "stars", F.coalesce("user_id", "review_id").alias("_user"))
+               .join(flags, "_user", "left").groupBy("business_id")
+               .agg(F.avg(F.when(active, F.col("stars"))).alias("average_stars_active_user"),
+                    F.avg("stars").alias("average_stars_all_user"), F.count_if(active).alias("_active"))
+               .where("_active > 0").drop("_active"))
+    return business.select("business_id", "stars").join(ratings, "business_id")
+
+
 def count_differences(summary: DataFrame) -> DataFrame:
     """Computed all-user count minus the recorded count, per summary row."""
     return summary.select(
@@ -170,6 +185,12 @@ BUSINESS_SUMMARY_SQL = with_ctes(SUMMARY_CTES, select="SELECT * FROM bs")
 
 BUSINESS_SUMMARY_ALL_BUSINESSES_SQL = with_ctes(SUMMARY_CTES, select="SELECT * FROM s")
 
+ACTIVE_USER_RATINGS_SQL = with_ctes(SUMMARY_CTES, select="""
+SELECT fb.business_id, fb.stars, avg(fr.review_stars) FILTER (au.user_id IS NOT NULL) AS average_stars_active_user,
+       avg(fr.review_stars) AS average_stars_all_user
+FROM fb JOIN fr ON fb.business_id = fr.business_id LEFT JOIN au ON fr.user_id = au.user_id
+GROUP BY fb.business_id, fb.stars HAVING count(au.user_id) > 0""")
+
 COUNT_DIFFERENCES_SQL = with_ctes(SUMMARY_CTES, select="""
 SELECT business_id, review_count_recorded, review_count_all_user,
        review_count_all_user - review_count_recorded AS difference

@@ -36,6 +36,12 @@ def run_business_summary_all_businesses(spark: SparkSession, data_dir: str) -> D
     return summary_frame(ReviewSources(spark, data_dir), how="left")
 
 
+def run_active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded stars beside the average stars by active users and by everyone."""
+    src = ReviewSources(spark, data_dir)
+    return ops.active_user_ratings(src.flat_business, src.review_keys("business_id", "user_id", "stars"), src.reviewer)
+
+
 def run_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose own profile count marks them active."""
     return ops.active_users(ReviewSources(spark, data_dir).reviewer)
