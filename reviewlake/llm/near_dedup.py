@@ -6,6 +6,11 @@ shingle that arrived first. Two texts agree on a register with the probability
 of their Jaccard similarity. Texts that agree on a band of registers are
 candidates; their similarity is then computed from the full texts. Linked texts
 form a class.
+
+Many texts may share a band, as copies of one text do or texts with a common
+passage. There each text is first compared with a few others, which joins most
+copies. Then texts of different classes are compared by their signatures, and those
+that look similar enough by their full texts.
 """
 
 from __future__ import annotations
@@ -29,6 +34,12 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 4
 #: Members of a band's group that are put in order together.
 BLOCK_MEMBERS = 1000
+#: A group is small if each member is compared with all others at once.
+SMALL_GROUP = 4
+#: Signatures with which each member of a larger group is compared, at least.
+LOOK_BACK = 64
+#: How far a signature's estimate may lie below the least similarity: five standard deviations.
+SLACK = 0.2
 
 
 def _shingles(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +79,7 @@ def sign(shingle: np.ndarray, weight: np.ndarray, text: np.ndarray, texts: int,
 
 
 def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
-    """``node`` with the keys of its signature's bands."""
+    """``node`` with the keys of its signature's bands, and a sketch, a byte of each register."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             shingle, times, text = _shingles(part["text"], words)
@@ -79,18 +90,26 @@ def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
             some = np.bincount(text, minlength=len(part)) > 0
             offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["node"], bands], ["node", "bands"])
+            ends = np.arange(len(part) + 1, dtype=np.int32) * signature.shape[1]
+            sketch = pa.Array.from_buffers(pa.binary(), len(part), [
+                None, pa.py_buffer(ends), pa.py_buffer((signature >> np.uint64(56)).astype(np.uint8).tobytes())])
+            yield pa.RecordBatch.from_arrays([part["node"], bands, sketch], ["node", "bands", "sketch"])
+
+    return texts.select("node", "text").mapInArrow(work, "node binary, bands array<long>, sketch binary")
 
-    return texts.select("node", "text").mapInArrow(work, "node binary, bands array<long>")
+
+def _members(signed: DataFrame) -> DataFrame:
+    """Who shares a band with others: node, band, how many members its group has and the first of them."""
+    banded = signed.select("node", F.explode("bands").alias("band"))
+    groups = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("center")).where("members > 1")
+    return banded.join(groups, "band")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame) -> DataFrame:
     """Pairs of texts that share a band: each with the first of the band's group
     and with the three before it in a block of the group, so pairs grow with the
     members and not with their square."""
-    banded = signed.select("node", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("center")).where("members > 1")
-    members = banded.join(groups, "band").withColumn(
+    members = members.withColumn(
         "block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_MEMBERS)))
     # A different order in each band brings other neighbours together.
     beside = Window.partitionBy("band", "block").orderBy(F.xxhash64("node", F.col("band") % 4), "node")
@@ -99,6 +118,60 @@ def _candidates(signed: DataFrame) -> DataFrame:
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _bytes(column: pa.BinaryArray, width: int) -> np.ndarray:
+    """Values of ``width`` bytes as the rows of a matrix."""
+    start = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    return np.frombuffer(column.buffers()[2], np.uint8)[start : start + len(column) * width].reshape(-1, width)
+
+
+def _look_back(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows of one key, at most LOOK_BACK rows apart, that have different
+    roots and agree on a share of ``least`` of their sketches."""
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = [batch["key"].to_numpy(), _bytes(batch["node"], 16), _bytes(batch["root"], 16),
+               _bytes(batch["sketch"], BANDS * BAND_REGISTERS)]
+        seen = len(last[0]) if last else 0
+        key, node, root, sketch = (np.concatenate(both) for both in zip(last, new, strict=True)) if last else new
+        for back in range(1, LOOK_BACK + 1):
+            row = np.arange(max(back, seen), len(key))
+            row = row[key[row] == key[row - back]]
+            if not len(row):
+                break
+            row = row[(root[row] != root[row - back]).any(axis=1)]
+            row = row[(sketch[row] == sketch[row - back]).mean(axis=1) >= least]
+            if len(row):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([n.tobytes() for n in node[at]], pa.binary()) for at in (row, row - back)], ["node", "other"])
+        last = [column[-LOOK_BACK:] for column in (key, node, root, sketch)]
+
+
+def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts of different classes, from the bands' larger groups, whose
+    signatures look similar enough.
+
+    A group of up to LOOK_BACK members is compared as a whole. A larger one is
+    split by each of the three next bands and put in the order of those after
+    them, so similar texts come to lie side by side. The rows are dealt out by
+    ranges of that order, so a group of any size spreads over many tasks.
+    """
+    large = (members.where(F.col("members") > SMALL_GROUP).select("node", "band", "members")
+             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = large.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("band")
+    place = F.array_position("bands", F.col("band"))
+    later = lambda n: F.element_at("bands", ((place - 1 + n) % BANDS + 1).cast("int"))
+    steps = F.when(F.col("members") <= LOOK_BACK, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, (1, 2, 3))))
+    order = ["key", "next", "after_next", "node"]
+    rows = (large.join(sized(mixed), "band").join(signed, "node").withColumn("step", F.explode(steps))
+            .select(F.when(F.col("step") == 0, F.col("band")).otherwise(F.xxhash64("band", later(F.col("step")))).alias("key"),
+                    later(F.col("step") + 1).alias("next"), later(F.col("step") + 2).alias("after_next"), "node", "root", "sketch")
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "node", "root", "sketch"))
+    found = rows.mapInArrow(lambda batches: _look_back(batches, similarity - SLACK), "node binary, other binary")
+    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose full texts are similar enough."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +230,14 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(text)).alias("node"))
-    signed = reliable_checkpoint(_add_bands(keyed, words, weight_power).groupBy("node").agg(F.first("bands").alias("bands")))
-    pairs = reliable_checkpoint(_candidates(signed))
-    roots = connect(_similar(pairs, keyed.select("node", "text"), words, similarity))
+    signed = reliable_checkpoint(_add_bands(keyed, words, weight_power).groupBy("node").agg(
+        F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+    members = reliable_checkpoint(_members(signed))
+    link = lambda pairs: _similar(reliable_checkpoint(pairs), keyed.select("node", "text"), words, similarity)
+    roots = connect(link(_candidates(members)))
+    between = reliable_checkpoint(link(_candidates_between(members, signed, roots, similarity)))
+    if not between.isEmpty():
+        roots = connect(between.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     texts = keyed.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
     rooted = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))

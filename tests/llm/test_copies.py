@@ -124,6 +124,21 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert near_dedup.drop_near_copies(docs).count() == len(set(expected.values())) + 1
 
 
+def test_near_copies_are_found_among_many_texts_with_a_common_passage(spark):
+    """500 texts share half their words; every tenth has one near copy."""
+    rng = random.Random(11)
+    passage, texts = [f"p{i}" for i in range(110)], {}
+    for i in range(500):
+        own = [f"t{i}w{k}" for k in range(50)]
+        texts[i] = " ".join(passage + own)
+        if i % 10 == 0:
+            own[rng.randrange(5, 45)] = own[rng.randrange(5, 45)] = "changed"
+            texts[1000 + i] = " ".join(passage + own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
+    assert found == {i: i % 1000 for i in texts}
+
+
 def test_chains_of_links_become_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 102), (101, 102)], "a long, b long")
     roots = {r.node: r.root for r in near_dedup.connect(links).collect()}
