@@ -38,8 +38,8 @@ BLOCK_MEMBERS = 1000
 SMALL_GROUP = 4
 #: Signatures with which each member of a larger group is compared, at least.
 LOOK_BACK = 64
-#: How far a signature's estimate may lie below the least similarity: five standard deviations.
-SLACK = 0.2
+#: How far a signature's estimate may lie below the least similarity: between three and four standard deviations.
+SLACK = 0.15
 
 
 def _shingles(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
