@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators import index as index_ops
+from reviewlake.operators import listings as listing_ops
 from reviewlake.operators import messages as message_ops
 from reviewlake.operators import periods
+from reviewlake.operators import summary as summary_ops
+from reviewlake.plans.listing_jobs import merge_listings
 from reviewlake.plans.review_jobs import read_period_slices, seed_store, write_period_slices
 from reviewlake.plans.search_jobs import indexed_search
 from reviewlake.plans.sources import ReviewSources
@@ -48,6 +52,14 @@ def run_review_store_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.snapshot_store(spark, layout, run_folder(spark, "review_store_snapshot"))
 
 
+def run_advance_history_cutoff(spark: SparkSession, data_dir: str, last_year: int = 2010) -> DataFrame:
+    """The running review store after the years up to ``last_year`` moved into
+    its history. New-review counts follow, since they leave out what is in history."""
+    src, layout = _live(spark, data_dir)
+    store.seed_history(layout, src.flat_reviews.where(F.year("review_date").between(2000, last_year)))
+    return store.read_store(spark, layout)
+
+
 def run_stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages delivered per business, duplicates included."""
     src, layout = _live(spark, data_dir)
@@ -127,3 +139,32 @@ def run_review_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = message_ops.latest_versions(src.flat_reviews, message_ops.parse_messages(src.review_feed))
     publish_keyed(merged, path, "review_id")
     return read_keyed(spark, path)
+
+
+#: DuckDB SQL for the result of :func:`run_refresh_with_updates`.
+REFRESH_WITH_UPDATES_SQL = f"""
+WITH b AS ({listing_ops.UPSERT_LISTINGS_SQL}),
+v AS ({message_ops.REVIEW_LATEST_VERSIONS_SQL}),
+a AS (SELECT DISTINCT user_id FROM reviewer WHERE review_count >= 10),
+n AS (SELECT business_id, count(a.user_id) AS active, count(*) AS everyone
+      FROM v LEFT JOIN a ON v.user_id = a.user_id GROUP BY business_id)
+SELECT b.business_id, name, categories, CAST(review_count AS BIGINT) AS review_count_recorded, stars, "open", full_address,
+       city, state, longitude, latitude, active AS review_count_active_user, everyone AS review_count_all_user
+FROM b JOIN n ON b.business_id = n.business_id WHERE active > 0
+"""
+
+
+def refresh_with_updates(src: ReviewSources, tables: str) -> DataFrame:
+    """Take in listing updates and streamed reviews, then replace the summary
+    and the keyword index published under the folder ``tables``; returns the summary."""
+    work = run_folder(src.spark, "refresh")
+    business = merge_listings(src, f"{work}/business", f"{work}/quarantine")
+    reviews = message_ops.latest_versions(src.flat_reviews, message_ops.parse_messages(src.review_feed))
+    publish_keyed(summary_ops.business_summary(business, reviews, src.reviewer), f"{tables}/business_summary", "business_id")
+    publish_keyed(index_ops.keyword_index(index_ops.keyword_postings(business)), f"{tables}/keyword_index", "keyword")
+    return read_keyed(src.spark, f"{tables}/business_summary")
+
+
+def run_refresh_with_updates(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """The next nightly batch. Without ``tables``, it publishes to a new folder."""
+    return refresh_with_updates(ReviewSources(spark, data_dir), tables or run_folder(spark, "published"))

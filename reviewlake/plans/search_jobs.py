@@ -93,10 +93,11 @@ def hit_comparison(src: ReviewSources) -> DataFrame:
     def counts(results: DataFrame, name: str) -> DataFrame:
         return results.groupBy("query_id").agg(F.count(F.lit(1)).alias(name))
     queries = ops.search_term_lists(src.searches).select("query_id")
+    indexed = lambda match: ops.indexed_hits(src.searches, _postings(src), summary_frame(src), match)
     joined = (queries
-              .join(counts(indexed_search(src), "indexed_hits"), "query_id", "left")
-              .join(counts(indexed_search(src, match="all"), "all_prefix_hits"), "query_id", "left")
-              .join(counts(full_scan_search(src), "scan_hits"), "query_id", "left"))
+              .join(counts(indexed("first"), "indexed_hits"), "query_id", "left")
+              .join(counts(indexed("all"), "all_prefix_hits"), "query_id", "left")
+              .join(counts(ops.full_scan_hits(src.searches, summary_frame(src)), "scan_hits"), "query_id", "left"))
     return joined.select("query_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                        for c in ("indexed_hits", "all_prefix_hits", "scan_hits")])
 
@@ -106,6 +107,12 @@ def run_search_hit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_comparison(ReviewSources(spark, data_dir))
 
 
+def run_searches_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users searched for in vain, how often, and what a full scan would have found."""
+    src = ReviewSources(spark, data_dir)
+    return ops.searches_without_results(src.searches, _postings(src), summary_frame(src))
+
+
 def run_unsearchable_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed businesses missing from the summary, with their review counts."""
     src = ReviewSources(spark, data_dir)

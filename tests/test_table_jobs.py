@@ -4,8 +4,9 @@ against the flat tables they copy."""
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.plans import table_jobs
+from reviewlake.plans import live_jobs, table_jobs
 from reviewlake.plans.sources import ReviewSources
+from reviewlake.sources.keyed import read_keyed
 
 
 def _empty_to_null(df):
@@ -45,3 +46,12 @@ def test_copy_by_position_widens_counts(spark, src):
     want = src.flat_users.select(*[F.col(c).cast("long").alias(c) if t == "int" else F.col(c)
                                    for c, t in src.flat_users.dtypes])
     _same(copy, want)
+
+
+def test_a_refresh_replaces_what_was_published_under_the_same_names(spark, data_root, scratch):
+    live_jobs.run_refresh_with_updates(spark, f"{data_root}/sf0.01", scratch)
+    again = live_jobs.run_refresh_with_updates(spark, f"{data_root}/sf0.001", scratch)
+    alone = live_jobs.run_refresh_with_updates(spark, f"{data_root}/sf0.001", f"{scratch}/other")
+    assert again.exceptAll(alone).isEmpty() and again.count() == alone.count() > 0
+    keywords = [read_keyed(spark, f"{folder}/keyword_index") for folder in (scratch, f"{scratch}/other")]
+    assert keywords[0].exceptAll(keywords[1]).isEmpty() and keywords[0].count() == keywords[1].count() > 0
