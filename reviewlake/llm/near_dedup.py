@@ -9,8 +9,9 @@ form a class.
 
 Many texts may share a band, as copies of one text do or texts with a common
 passage. There each text is first compared with a few others, which joins most
-copies. Then texts of different classes are compared by their signatures, and those
-that look similar enough by their full texts.
+copies. Then texts of different classes are compared by their sketches, and those
+that look similar enough by their full texts. A sketch deals the shingles to bins and
+keeps a byte of one shingle of each bin, so that of a short text holds nearly all.
 """
 
 from __future__ import annotations
@@ -36,10 +37,12 @@ BANDS, BAND_REGISTERS = 24, 4
 BLOCK_MEMBERS = 1000
 #: A group is small if each member is compared with all others at once.
 SMALL_GROUP = 4
-#: Signatures with which each member of a larger group is compared, at least.
+#: Sketches with which each member of a larger group is compared, at least.
 LOOK_BACK = 64
-#: How far a signature's estimate may lie below the least similarity: between three and four standard deviations.
-SLACK = 0.15
+#: Bins of a sketch, and how many of them are compared first.
+SKETCH_BINS, FIRST_BINS = 512, 128
+#: How far a sketch's estimate may lie below the least similarity, in standard deviations.
+SLACK_DEVIATIONS = 4
 
 
 def _shingles(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,8 +81,25 @@ def sign(shingle: np.ndarray, weight: np.ndarray, text: np.ndarray, texts: int,
     return holder.reshape(texts, registers)
 
 
+def sketch_texts(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One row of SKETCH_BINS bytes for each text: 1 to 255 from the smallest shingle of a bin, 0 for an empty bin."""
+    mixed = scramble(shingle)
+    least = np.full(texts * SKETCH_BINS, np.iinfo(np.uint64).max)
+    np.minimum.at(least, text * SKETCH_BINS + (mixed % np.uint64(SKETCH_BINS)).astype(np.int64), mixed)
+    marks = np.where(least < np.iinfo(np.uint64).max, (least >> np.uint64(32)) % np.uint64(255) + np.uint64(1), np.uint64(0))
+    return marks.astype(np.uint8).reshape(texts, SKETCH_BINS)
+
+
+def look_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """For each row of two arrays of sketches, or of their first bins, whether the
+    texts may be as similar: of the bins that either fills, enough are equal."""
+    least = similarity - SLACK_DEVIATIONS * np.sqrt(similarity * (1 - similarity) / a.shape[1])
+    filled = (a | b) > 0
+    return ((a == b) & filled).sum(axis=1) >= least * filled.sum(axis=1)
+
+
 def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
-    """``node`` with the keys of its signature's bands, and a sketch, a byte of each register."""
+    """``node`` with the keys of its signature's bands, and its sketch."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             shingle, times, text = _shingles(part["text"], words)
@@ -90,9 +110,9 @@ def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
             some = np.bincount(text, minlength=len(part)) > 0
             offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
-            ends = np.arange(len(part) + 1, dtype=np.int32) * signature.shape[1]
+            ends = np.arange(len(part) + 1, dtype=np.int32) * SKETCH_BINS
             sketch = pa.Array.from_buffers(pa.binary(), len(part), [
-                None, pa.py_buffer(ends), pa.py_buffer((signature >> np.uint64(56)).astype(np.uint8).tobytes())])
+                None, pa.py_buffer(ends), pa.py_buffer(sketch_texts(shingle, text, len(part)).tobytes())])
             yield pa.RecordBatch.from_arrays([part["node"], bands, sketch], ["node", "bands", "sketch"])
 
     return texts.select("node", "text").mapInArrow(work, "node binary, bands array<long>, sketch binary")
@@ -124,15 +144,15 @@ def _bytes(column: pa.BinaryArray, width: int) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[start : start + len(column) * width].reshape(-1, width)
 
 
-def _look_back(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Pairs of rows of one key, at most LOOK_BACK rows apart, that have different
-    roots and agree on a share of ``least`` of their sketches."""
+    roots and look similar by their sketches."""
     last = None
     for batch in batches:
         if not len(batch):
             continue
         new = [batch["key"].to_numpy(), _bytes(batch["node"], 16), _bytes(batch["root"], 16),
-               _bytes(batch["sketch"], BANDS * BAND_REGISTERS)]
+               _bytes(batch["sketch"], SKETCH_BINS)]
         seen = len(last[0]) if last else 0
         key, node, root, sketch = (np.concatenate(both) for both in zip(last, new, strict=True)) if last else new
         for back in range(1, LOOK_BACK + 1):
@@ -141,7 +161,8 @@ def _look_back(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
             if not len(row):
                 break
             row = row[(root[row] != root[row - back]).any(axis=1)]
-            row = row[(sketch[row] == sketch[row - back]).mean(axis=1) >= least]
+            for bins in (FIRST_BINS, SKETCH_BINS):
+                row = row[look_similar(sketch[row, :bins], sketch[row - back, :bins], similarity)]
             if len(row):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n.tobytes() for n in node[at]], pa.binary()) for at in (row, row - back)], ["node", "other"])
@@ -150,7 +171,7 @@ def _look_back(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
 
 def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Pairs of texts of different classes, from the bands' larger groups, whose
-    signatures look similar enough.
+    sketches look similar enough.
 
     A group of up to LOOK_BACK members is compared as a whole. A larger one is
     split by each of the three next bands and put in the order of those after
@@ -168,7 +189,7 @@ def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame,
             .select(F.when(F.col("step") == 0, F.col("band")).otherwise(F.xxhash64("band", later(F.col("step")))).alias("key"),
                     later(F.col("step") + 1).alias("next"), later(F.col("step") + 2).alias("after_next"), "node", "root", "sketch")
             .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "node", "root", "sketch"))
-    found = rows.mapInArrow(lambda batches: _look_back(batches, similarity - SLACK), "node binary, other binary")
+    found = rows.mapInArrow(lambda batches: _look_back(batches, similarity), "node binary, other binary")
     return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 

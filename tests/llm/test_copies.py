@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,21 @@ def test_near_copies_are_found_among_many_texts_with_a_common_passage(spark):
     assert found == {i: i % 1000 for i in texts}
 
 
+@pytest.mark.parametrize("size", [1, 9, 90, 900, 9000])
+def test_sketches_tell_similar_texts_from_others(size):
+    """400 pairs of texts; the two share 80% of their shingles, or 60%."""
+    share = {}
+    for shared in (0.8, 0.6):
+        own = round(size * (1 - shared) / 2)
+        numbers = np.random.default_rng(size).integers(0, 1 << 63, (400, size + own), np.uint64)
+        text = np.repeat(np.arange(400), size)
+        a, b = (near_dedup.sketch_texts(part.ravel(), text, 400) for part in (numbers[:, :size], numbers[:, own:]))
+        real = (size - own) / (size + own)
+        share[shared] = near_dedup.look_similar(a, b, 0.8).mean() if real >= 0.8 or shared < 0.8 else 1
+    assert share[0.8] == 1
+    assert size < 90 or share[0.6] < 0.01
+
+
 def test_chains_of_links_become_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 102), (101, 102)], "a long, b long")
     roots = {r.node: r.root for r in near_dedup.connect(links).collect()}
