@@ -12,6 +12,7 @@ from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.table_jobs import FLAT_REVIEW_LINE_SQL
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import sorted_by_key
+from reviewlake.streaming import late_arrivals, store
 
 
 def run_parse_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,11 @@ def run_publish_review_messages(spark: SparkSession, data_dir: str) -> DataFrame
 PUBLISH_REVIEW_MESSAGES_SQL = with_ctes(SUMMARY_CTES, periods.PERIOD_CTES, select=f"""
 SELECT review_id, row_number() OVER (ORDER BY review_date, review_id) AS seq, {FLAT_REVIEW_LINE_SQL} AS payload
 FROM sliced WHERE period = '2010'""")
+
+
+def run_stream_late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late feed messages per arrival day and period, counted from the stream."""
+    folder = run_folder(spark, "late_arrivals")
+    feed = store.read_feed_stream(spark, ReviewSources(spark, data_dir).path("review_feed"))
+    late_arrivals.start_late_counts(feed, f"{folder}/counts", f"{folder}/_checkpoint").awaitTermination()
+    return late_arrivals.read_late_counts(spark, f"{folder}/counts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators import index as index_ops
 from reviewlake.operators import search as ops
 from reviewlake.operators import summary as summary_ops
+from reviewlake.operators.review_search import search_review_texts
 from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.summary_jobs import summary_frame
 
@@ -118,3 +119,9 @@ def run_unsearchable_businesses(spark: SparkSession, data_dir: str) -> DataFrame
     src = ReviewSources(spark, data_dir)
     counts = summary_ops.review_counts_all_users(src.review_keys("business_id", "user_id"))
     return ops.unsearchable_businesses(src.flat_business, _postings(src), summary_frame(src), counts)
+
+
+def run_search_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses whose reviews mention every word of a search, most mentions first."""
+    src = ReviewSources(spark, data_dir)
+    return search_review_texts(src.searches, src.business, src.review)
