@@ -42,6 +42,35 @@ def keyword_index(postings: DataFrame) -> DataFrame:
     return postings.groupBy("keyword").agg(ids.alias("business_ids"))
 
 
+def posting_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The postings that differ between two states of the flat business table:
+    keyword, business_id, occurrences_before and occurrences_after, 0 where absent.
+    Only businesses whose name or categories changed are split into keywords."""
+    old, new = (rows.select("business_id", F.struct("name", "categories").alias(state))
+                for rows, state in ((before, "old"), (after, "new")))
+    changed = old.join(new, "business_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+    def counted(state: str, n_before: int, n_after: int) -> DataFrame:
+        tokens = keyword_tokens(f"{state}.categories", f"{state}.name")
+        return changed.select("business_id", F.explode(tokens).alias("keyword"), F.lit(n_before).alias("b"), F.lit(n_after).alias("a"))
+
+    return (counted("old", 1, 0).unionByName(counted("new", 0, 1)).groupBy("keyword", "business_id")
+            .agg(F.sum("b").alias("occurrences_before"), F.sum("a").alias("occurrences_after"))
+            .where("occurrences_before <> occurrences_after"))
+
+
+def apply_posting_changes(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keyword index after ``changes``. Keywords without a change stay as they
+    are, and those left without a posting disappear."""
+    touched = changes.select("keyword").distinct()
+    listed = (index.join(touched, "keyword", "left_semi").select("keyword", F.explode("business_ids").alias("business_id"))
+              .withColumn("occurrences", F.lit(1).cast("long")))
+    moved = changes.select("keyword", "business_id", (F.col("occurrences_after") - F.col("occurrences_before")).alias("occurrences"))
+    postings = (listed.unionByName(moved).groupBy("keyword", "business_id")
+                .agg(F.sum("occurrences").alias("occurrences")).where("occurrences > 0"))
+    return index.join(touched, "keyword", "left_anti").unionByName(keyword_index(postings))
+
+
 def pack_index(index: DataFrame) -> DataFrame:
     """Text interchange form: business_id_list is '(id1,id2,...)'."""
     return index.select(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import listings
+from reviewlake.functions.sql import with_ctes
+from reviewlake.operators import index, listings
 from reviewlake.plans.sources import ReviewSources
-from reviewlake.session import run_folder
+from reviewlake.session import reliable_checkpoint, run_folder
 from reviewlake.sources.keyed import publish_keyed, read_keyed
 
 
@@ -40,3 +41,35 @@ def run_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business table with the latest listing update of each business."""
     folder = run_folder(spark, "listing_upsert")
     return merge_listings(ReviewSources(spark, data_dir), f"{folder}/business", f"{folder}/quarantine")
+
+
+def update_keyword_index(src: ReviewSources, folder: str, index_path: str) -> DataFrame:
+    """Merge the listing updates, bring the keyword index published at
+    ``index_path`` up to date with them and return the changed postings."""
+    merged = merge_listings(src, f"{folder}/business", f"{folder}/quarantine")
+    changes = reliable_checkpoint(index.posting_changes(src.flat_business, merged))
+    publish_keyed(index.apply_posting_changes(read_keyed(src.spark, index_path), changes), index_path, "keyword")
+    return changes
+
+
+def run_keyword_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword postings that listing updates add, remove or recount."""
+    src, folder = ReviewSources(spark, data_dir), run_folder(spark, "index_changes")
+    publish_keyed(index.keyword_index(index.keyword_postings(src.flat_business)), f"{folder}/index", "keyword")
+    return update_keyword_index(src, folder, f"{folder}/index")
+
+
+#: DuckDB SQL for the result of :func:`run_keyword_index_changes`.
+KEYWORD_INDEX_CHANGES_SQL = with_ctes(index.POSTING_CTES, [
+    ("merged", listings.UPSERT_LISTINGS_SQL),
+    ("merged_pieces", """
+       SELECT business_id, unnest(string_split_regex(categories, '[ #&()]')) AS piece FROM merged
+       UNION ALL
+       SELECT business_id, unnest(string_split(name, ' ')) AS piece FROM merged"""),
+    ("counted", """
+       SELECT keyword, business_id, 1 AS b, 0 AS a FROM p
+       UNION ALL
+       SELECT lower(piece), business_id, 0, 1 FROM merged_pieces WHERE length(piece) >= 4"""),
+], select="""
+SELECT keyword, business_id, CAST(sum(b) AS BIGINT) AS occurrences_before, CAST(sum(a) AS BIGINT) AS occurrences_after
+FROM counted GROUP BY keyword, business_id HAVING sum(b) <> sum(a)""")
