@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("business", "reviewer", "review", "review_feed", "listing_updates", "searches")
+SOURCE_TABLES = ("business", "reviewer", "review", "review_feed", "listing_updates", "searches", "documents", "embeddings")
 
 
 def data_root() -> str:
