@@ -1,197 +1,158 @@
 """Scoring texts with an n-gram language model.
 
-The model has two levels, a trie: words, and the words that follow them. It
-holds what makes up at least a fixed share of the training tokens, so its size
-is bounded however large the corpus is; what it lacks backs off to the
-probability of the single word. Rare words are scored by a join with the word
-counts, so no table of all words is ever sent around.
-
-The trie is one file of flat arrays that every executor fetches once and maps
-into memory. Pointers and followers are rising numbers in Elias-Fano form,
-probabilities are quantised, and a follower is searched only among those of its
-context.
+The model is the counts of all words, pairs and triples of the training texts.
+None is left out, and no task and not the driver ever holds them all. Texts are
+dealt to slices. Each slice sends its n-grams, every one once and with its count,
+to the tasks that each add up a range of hashes, and gets the totals back. So it
+has all counts that its texts need, however rare the n-grams are, and a frequent
+n-gram weighs no more than a rare one.
+
+The hashes that a slice sends are rising numbers, written in Elias-Fano form.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import hash_words, text_slices
+from reviewlake.llm.arrays import hash_words, scramble, text_slices
 from reviewlake.llm.text import read_documents
-from reviewlake.session import reliable_checkpoint, run_folder
+from reviewlake.session import reliable_checkpoint
 
+#: Words in the longest n-grams.
+ORDER = 3
 #: The hash that stands for the end of a text, and for what is before its first word.
 END = np.uint64(0x5DEECE66D)
-#: A word is in the trie if one in so many training tokens is that word; a pair
-#: of neighbours likewise. There can't be more of either.
-WORD_SHARE, PAIR_SHARE = 1 << 20, 1 << 16
 #: Documents whose id has this CRC-32 remainder are held out of training.
 FOLDS, HELD_OUT = 7, 2
-#: Steps in which the common logarithm of a probability is stored.
-STEPS = 2048
-#: Counted keys a task holds before it passes them on.
-MERGE_KEYS = 4_000_000
-
-
-class RisingNumbers:
-    """Sorted numbers below ``limit`` in Elias-Fano form: whole low bytes as they
-    are, and the rest in unary, at most two bits a number."""
-
-    def __init__(self, low: np.ndarray, high: np.ndarray, size: int):
-        self.low, self.high, self.size = low, high, size
-
-    @staticmethod
-    def pack(values: np.ndarray, limit: int) -> dict[str, np.ndarray]:
-        low_bytes = next(n for n in (1, 2, 4) if n == 4 or (limit >> 8 * n) <= max(1, len(values)))
-        high = np.zeros(len(values) + (limit >> 8 * low_bytes) + 1, np.uint8)
-        high[(values >> 8 * low_bytes) + np.arange(len(values))] = 1
-        return {"low": values.astype(f"u{low_bytes}"), "high": np.packbits(high)}
-
-    @staticmethod
-    def open(low: np.ndarray, high: np.ndarray) -> RisingNumbers:
-        upper = np.flatnonzero(np.unpackbits(high)) - np.arange(len(low))
-        return RisingNumbers(low, upper, len(low))
-
-    def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        return (self.high[i] << 8 * self.low.itemsize) + self.low[i]
-
-    def find(self, value: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The place of each value between its start and end, or -1."""
-        last = end
-        while (start < end).any():
-            middle = (start + end) // 2
-            less = (start < end) & (self[np.minimum(middle, self.size - 1)] < value)
-            start, end = np.where(less, middle + 1, start), np.where(less, end, middle)
-        found = start < last
-        found[found] = self[start[found]] == value[found]
-        return np.where(found, start, -1)
-
-
-class Trie:
-    """``words`` (sorted hashes) with their ``counts``, quantised ``backoff`` and
-    pointers to their followers, and the followers with quantised ``pairs``."""
-
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.words, self.counts, self.total = arrays["words"], arrays["counts"], int(arrays["total"][0])
-        self.backoff, self.pairs = arrays["backoff"], arrays["pairs"]
-        self.pointers = RisingNumbers.open(arrays["pointers_low"], arrays["pointers_high"])
-        self.followers = RisingNumbers.open(arrays["followers_low"], arrays["followers_high"])
-
-    def find(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
-
-    def score(self, before: np.ndarray, word: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word, given the places of it and of the word
-        before in the trie (or -1) and its own, ``single`` log10 probability."""
-        start, end = self.pointers[np.maximum(before, 0)], self.pointers[np.maximum(before, 0) + 1]
-        end = np.where((before >= 0) & (word >= 0), end, start)
-        at = self.followers.find(before * len(self.words) + word, start, end)
-        back = np.where(before >= 0, self.backoff[before] / -STEPS, 0)
-        return np.where(at >= 0, self.pairs[at] / -STEPS if len(self.pairs) else 0, back + single)
-
-
-def _quantise(probability: np.ndarray) -> np.ndarray:
-    """Rounded down, so that the stored probabilities never exceed 1 in sum."""
-    return np.ceil(np.minimum(-np.log10(np.maximum(probability, 1e-30)) * STEPS, 65535)).astype(np.uint16)
-
-
-def build_trie(words: pd.DataFrame, pairs: pd.DataFrame, tokens: int, kinds: int) -> dict[str, np.ndarray]:
-    """The arrays of a trie. ``words``: word (hash) and n, sorted; ``pairs``: the
-    places of both words as first * len(words) + second, and n, sorted.
-
-    A pair's probability mixes its share in the context with the second word's
-    own. How much the latter counts is the strength that makes the pairs most
-    likely when each is predicted from the others.
-    """
-    size, total = len(words), tokens + kinds + 1
-    n = words["n"].to_numpy(np.float64)
-    single = (n + 1) / total
-    before, after = np.divmod(pairs["pair"].to_numpy(np.int64), size)
-    together = pairs["n"].to_numpy(np.float64)
-    left = np.maximum(n - np.bincount(before, weights=together, minlength=size), 0)  # followed by what isn't stored
-
-    def likelihood(strength: float) -> float:
-        seen = (together - 1 + (strength + left[before]) * single[after]) / np.maximum(n[before] - 1 + strength, 1e-9)
-        return together @ np.log(np.maximum(seen, 1e-30)) + left @ np.log((strength + left + 1e-9) / (n + strength))
-
-    strength = max((10.0**e for e in range(7)), key=likelihood)
-    backoff = (strength + left) / (n + strength)
-    mixed = together / (n[before] + strength) + backoff[before] * single[after]
-    arrays = {"words": words["word"].to_numpy(np.int64).view(np.uint64), "counts": words["n"].to_numpy(np.int64),
-              "total": np.array([total]), "backoff": _quantise(backoff), "pairs": _quantise(mixed)}
-    pointers = np.searchsorted(before, np.arange(size + 1))
-    for name, values, limit in (("pointers", pointers, len(pairs) + 1), ("followers", pairs["pair"].to_numpy(np.int64), size * size)):
-        arrays |= {f"{name}_{part}": array for part, array in RisingNumbers.pack(values, limit).items()}
-    return arrays
-
-
-class TrieFile:
-    """Where the arrays lie in a file that Spark hands to every executor."""
-
-    _open: dict[str, Trie] = {}
-
-    def __init__(self, spark: SparkSession, arrays: dict[str, np.ndarray]):
-        self.name, self.places, data = f"trie-{uuid.uuid4().hex}", {}, bytearray()
-        for name, array in arrays.items():
-            data.extend(bytes(-len(data) % 8))
-            self.places[name] = (array.dtype.str, len(data), len(array))
-            data.extend(array.tobytes())
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(run_folder(spark, "language-model"), self.name)
-        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        out = system.create(path)
-        out.write(data)
-        out.close()
-        spark.sparkContext.addFile(system.makeQualified(path).toString())
-
-    def open(self) -> Trie:
-        if self.name not in self._open:
-            data = np.memmap(SparkFiles.get(self.name), np.uint8, "r")
-            self._open[self.name] = Trie({
-                name: data[at : at + size * np.dtype(kind).itemsize].view(kind) for name, (kind, at, size) in self.places.items()})
-        return self._open[self.name]
-
-
-def _tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of some texts with an end after each text; the token before each; the text of each."""
-    words, counts = hash_words(texts)
-    tokens = np.insert(words, np.cumsum(counts), END)
-    return tokens, np.append(END, tokens[:-1]), np.repeat(np.arange(len(counts)), counts + 1)
+#: Bytes of text in a slice, at most about.
+SLICE_BYTES = 16_000_000
+#: Bits of an n-gram's hash, and how many of them are written as they are.
+HASH_BITS, LOW_BITS = 56, 40
+#: How much the shorter n-gram's probability may count, in occurrences of the context.
+STRENGTHS = tuple(10.0**e for e in range(7))
+
+
+def pack_rising(values: np.ndarray) -> bytes:
+    """Sorted numbers below 2 ** HASH_BITS in Elias-Fano form: low bytes as they are, the rest in unary."""
+    high = (values >> np.uint64(LOW_BITS)).astype(np.int64) + np.arange(len(values))
+    unary = np.zeros(high[-1] + 1 if len(high) else 0, np.uint8)
+    unary[high] = 1
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8].tobytes() + np.packbits(unary).tobytes()
+
 
+def unpack_rising(packed: bytes, size: int) -> np.ndarray:
+    data, split = np.frombuffer(packed, np.uint8), size * LOW_BITS // 8
+    low = np.zeros((size, 8), np.uint8)
+    low[:, : LOW_BITS // 8] = data[:split].reshape(size, LOW_BITS // 8)
+    high = np.flatnonzero(np.unpackbits(data[split:])) - np.arange(size)
+    return low.view("<u8").ravel() | (high.astype(np.uint64) << np.uint64(LOW_BITS))
 
-def _sum_by_key(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """How often each key occurs that ``keys_of`` draws from the texts."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(parts):
-            keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-            return keys, np.bincount(place, weights=np.concatenate([n for _, n in parts])).astype(np.int64)
 
-        def batch_of(keys, n):
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], [name, "n"])
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.astype(np.int64).tobytes(), "zstd", asbytes=True)
 
-        parts, held = [], 0
-        for part in text_slices(batches):
-            parts.append(np.unique(keys_of(part["text"]), return_counts=True))
-            held += len(parts[-1][0])
-            if held > MERGE_KEYS:
-                parts = [merged(parts)]
-                held = len(parts[0][0])
-                if held > MERGE_KEYS // 2:
-                    yield batch_of(*parts[0])
-                    parts, held = [], 0
-        if parts:
-            yield batch_of(*merged(parts))
 
-    return docs.select("text").mapInArrow(work, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+def _unpack_counts(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * 8, "zstd", asbytes=True), np.int64)
+
+
+def _grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the n-grams that end at each word of some texts and at each
+    text's end, a row for each length; and the number of each one's text. Only
+    hashes of single words are odd."""
+    parts = [hash_words(part["text"]) for part in text_slices(texts.to_batches())]
+    words, counts = (np.concatenate(side) for side in zip(*parts, strict=True))
+    tokens = np.insert(words, np.cumsum(counts), END)
+    text = np.repeat(np.arange(len(counts)), counts + 1)
+    first = np.diff(text, prepend=-1) > 0
+    cut, one = np.uint64(64 - HASH_BITS), np.uint64(1)
+    grams = [scramble(tokens) >> cut | one]
+    for length in range(2, ORDER + 1):
+        before = np.where(first, END, np.roll(grams[-1], 1))
+        grams.append(scramble(scramble(before + np.uint64(length)) ^ tokens) >> cut & ~one)
+    return np.stack(grams), text
+
+
+def _ask(texts: pa.Table, bits: int) -> pa.Table:
+    """A slice's distinct n-grams, a row for each range of hashes, with their counts if it is for training."""
+    grams = _grams(texts)[0].ravel()
+    grams.sort()
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    counts = np.diff(np.append(new, len(grams))) * texts["trained"][0].as_py()
+    grams = grams[new]
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits)
+    edges = np.append(np.searchsorted(grams, starts), len(grams))
+    spans = list(zip(edges[:-1], edges[1:], strict=True))
+    return pa.table({
+        "range": pa.array(np.arange(1 << bits)), "slice": pa.array(np.full(1 << bits, texts["slice"][0].as_py())),
+        "size": pa.array(np.diff(edges)),
+        "grams": pa.array([pack_rising(grams[a:b] - start) for (a, b), start in zip(spans, starts, strict=True)], pa.binary()),
+        "counts": pa.array([_pack_counts(counts[a:b]) for a, b in spans], pa.binary())})
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The total counts of the n-grams that slices have sent to a range, and how
+    many words and different words of the training texts are in the range."""
+    sizes = asked["size"].to_numpy()
+    unpack = lambda name, how: np.concatenate([how(data.as_py(), n) for data, n in zip(asked[name], sizes, strict=True)])
+    grams, counts = unpack("grams", unpack_rising), unpack("counts", _unpack_counts)
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    sums = np.add.reduceat(counts[order], new) if len(new) else counts
+    totals = np.empty_like(counts)
+    totals[order] = np.repeat(sums, np.diff(np.append(new, len(grams))))
+    words = sums[grams[new] % np.uint64(2) == 1]
+    ends = np.cumsum(sizes)
+    return pa.table({
+        "slice": asked["slice"], "range": asked["range"], "size": asked["size"],
+        "counts": pa.array([_pack_counts(totals[end - n : end]) for n, end in zip(sizes, ends, strict=True)], pa.binary()),
+        "tokens": pa.array(np.full(len(sizes), words.sum())), "kinds": pa.array(np.full(len(sizes), (words > 0).sum()))})
+
+
+def _probabilities(counts: np.ndarray, first: np.ndarray, total: int, strength: float, without: int = 0) -> np.ndarray:
+    """The probability of each word after those before it. That of an n-gram mixes
+    its share in its context with the probability of the n-gram without the first
+    word. ``without`` 1 predicts each word from all other occurrences."""
+    mixed = (counts[0] + 1 - without) / (total - without)
+    for shorter, longer in zip(counts[:-1], counts[1:], strict=True):
+        # Each text has one beginning and one end, so they are equally frequent.
+        context = np.where(first, counts[0][-1], np.roll(shorter, 1))
+        mixed = (longer - without + strength * mixed) / (context - without + strength)
+    return mixed
+
+
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The texts of a slice by the counts of their n-grams, for each of STRENGTHS."""
+    grams, text = _grams(texts)
+    answers = answers.sort_by("range")
+    known = np.concatenate([_unpack_counts(data.as_py(), n.as_py()) for data, n in zip(answers["counts"], answers["size"], strict=True)])
+    order = np.argsort(grams, axis=None)
+    grams = grams.ravel()[order]
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    # The hashes' memory takes the counts.
+    counts = grams.view(np.int64)
+    counts[order] = np.repeat(known, np.diff(np.append(new, len(grams))))
+    counts = counts.reshape(ORDER, -1)
+    del order, new, known
+    tokens = sum(answers["tokens"].to_pylist())
+    total, first, n = tokens + sum(answers["kinds"].to_pylist()) + 1, np.diff(text, prepend=-1) > 0, len(texts)
+    per_text = lambda values: np.bincount(text, weights=values, minlength=n)
+    logs = lambda *how: per_text(np.log(_probabilities(counts, first, total, *how))) / math.log(10)
+    trained = texts["trained"][0].as_py()
+    lists = lambda rows: pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1, dtype=np.int32) * len(STRENGTHS)), pa.array(np.stack(rows, axis=1).ravel()))
+    return pa.table({
+        "doc_id": texts["doc_id"], "trained": texts["trained"], "n_tokens": pa.array(np.bincount(text, minlength=n)),
+        "n_known": pa.array(per_text(counts[0] > 0).astype(np.int64)), "train_tokens": pa.array(np.full(n, tokens)),
+        "base_score": pa.array(per_text(np.log10((counts[0] + 1) / total))),
+        "scores": lists([logs(s) for s in STRENGTHS]),
+        "fits": lists([logs(s, 1) if trained else np.zeros(n) for s in STRENGTHS])})
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -205,68 +166,26 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     n_known (seen in training), train_tokens, base_score (log10 probability by
     smoothed word counts alone) and score (by the model). Null texts are empty;
     an empty text is its end. Without training rows every score is 0.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), training.alias("trained"))
-    learnt = texts.where("trained")
-    counts = reliable_checkpoint(_sum_by_key(learnt, lambda t: _tokens(t)[0], "word"))
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most WORD_SHARE words, and the end in any case.
-    end = int(END)
-    common = counts.where((F.col("n") * WORD_SHARE >= tokens) | (F.col("word") == end)).toPandas()
-    if not (common["word"] == end).any():
-        common = pd.concat([common, pd.DataFrame({"word": [end], "n": [0]})])
-    common = common.astype("int64").iloc[np.argsort(common["word"].to_numpy(np.int64).view(np.uint64))]
-    # A common pair has common words.
-    names = common["word"].to_numpy().view(np.uint64)
-    frequent = spark.sparkContext.broadcast((names, common["n"].to_numpy() * PAIR_SHARE >= tokens))
-
-    def pairs_of(column: pa.StringArray) -> np.ndarray:
-        words, often = frequent.value
-        token, before, _ = _tokens(column)
-        at = np.minimum(np.searchsorted(words, token), len(words) - 1)
-        good = (words[at] == token) & often[at]
-        first = np.append(np.searchsorted(words, END), at[:-1])
-        both = good & np.append(often[first[0]], good[:-1])
-        return first[both] * len(words) + at[both]
-
-    pairs = _sum_by_key(learnt, pairs_of, "pair").where(F.col("n") * PAIR_SHARE >= tokens).toPandas().sort_values("pair")
-    trie_file = TrieFile(spark, build_trie(common, pairs, tokens, kinds))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, with what the trie knows, and one for each rare word in it."""
-        trie, row = trie_file.open(), TaskContext.get().partitionId() << 40
-        for part in text_slices(batches):
-            token, before, text = _tokens(part["text"])
-            n, keys = len(part), np.arange(row, row + len(part))
-            row += n
-            at = trie.find(token)
-            known = at >= 0
-            base = np.where(known, np.log10((trie.counts[at] + 1) / trie.total), 0)
-            score = trie.score(np.append(np.searchsorted(trie.words, END), at[:-1]), at, base)
-            total = lambda values: np.bincount(text, weights=values, minlength=n)
-            rare, times = np.unique(np.rec.fromarrays([text[~known], token[~known]]), return_counts=True)
-            m = len(rare)
-            tail = lambda values: pa.concat_arrays([values, pa.nulls(m, values.type)])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(keys, keys[rare["f0"]])),
-                # No word has the scrambled key of a text, so those rows meet no count.
-                pa.array(np.append(keys * 0x9E3779B97F4A7C1 + 1, rare["f1"].view(np.int64))),
-                pa.array(np.append(np.zeros(n, np.int64), times)),
-                tail(part["doc_id"]), tail(part["trained"]), tail(pa.array(total(np.ones(len(token))).astype(np.int64))),
-                tail(pa.array(total(known & (trie.counts[at] > 0)).astype(np.int64))), tail(pa.array(total(base))), tail(pa.array(total(score))),
-            ], ["row", "word", "times", "doc_id", "trained", "n_tokens", "n_known", "base_score", "score"])
 
+    Of STRENGTHS, the one counts that makes the training texts most likely when
+    each word is predicted from the others.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.coalesce(training, F.lit(False)).alias("trained"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = max(0, math.ceil(math.log2(max(size, 1) / SLICE_BYTES)))
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)) * 2 + F.col("trained").cast("long")
+    slices = texts.withColumn("slice", number)
+    asked = slices.groupBy("slice").applyInArrow(
+        lambda part: _ask(part, bits), "range long, slice long, size long, grams binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(
+        _answer, "slice long, range long, size long, counts binary, tokens long, kinds long")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = texts.mapInArrow(work, f"row long, word long, times long, doc_id {kind}, trained boolean, n_tokens long, "
-                                    "n_known long, base_score double, score double")
-    n = F.coalesce("n", F.lit(0))
-    rare = F.col("times") * F.log10((n + 1) / F.lit(float(tokens + kinds + 1)))
-    plus = lambda name, more: F.sum(F.coalesce(name, F.lit(0)) + more).alias(name)
-    return (scored.join(counts, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("trained").alias("trained"), F.max("n_tokens").alias("n_tokens"),
-        plus("n_known", F.when(n > 0, F.col("times")).otherwise(0)), F.lit(tokens).cast("long").alias("train_tokens"),
-        plus("base_score", rare), plus("score", rare)).drop("row"))
+    scored = reliable_checkpoint(slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        _score, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+                "scores array<double>, fits array<double>"))
+    fits = scored.agg(*[F.coalesce(F.sum(F.col("fits")[i]), F.lit(0.0)) for i in range(len(STRENGTHS))]).first()
+    return scored.withColumn("score", F.col("scores")[int(np.argmax(fits))]).drop("scores", "fits")
 
 
 def run_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,20 @@ def test_language_model(spark):
     assert all(r.score > r.base_score for r in rows if "new york" in (texts[r.doc_id] or ""))
 
 
+def test_language_model_keeps_rare_word_sequences_of_a_large_corpus(spark, monkeypatch):
+    """Among 200,000 other tokens, sequences that occur once still count, in slices of any size."""
+    common = ["filler " * 1000] * 200
+    rare = ["blue mouse drinks", "green horse sings", "red goat writes"]
+    texts = [*common, *rare, "blue mouse drinks", "blue horse writes", "red mouse drinks"]
+    docs, found = documents(spark, texts), []
+    for size in (language_model.SLICE_BYTES, 100_000):
+        monkeypatch.setattr(language_model, "SLICE_BYTES", size)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 203).collect()})
+    seen, mixed, pair = (found[0][i] for i in (203, 204, 205))
+    assert seen > pair + 0.1 and pair > mixed + 0.1
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_language_model_without_training_rows(spark):
     rows = language_model.score_texts(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert [(r.base_score, r.train_tokens) for r in rows] == [(0, 0), (0, 0)]
