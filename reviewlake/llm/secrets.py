@@ -37,16 +37,20 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{16,}"),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
-#: Strings whose entropy is measured: long ones that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings whose entropy is measured: long ones that hold a digit or letters of both cases.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[a-z+/_=-]*[A-Z][A-Z+/_=-]*[a-z]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])"
+             r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Bits a character from which a window looks random, by the characters of the string.
-ENTROPY_LIMITS = ((r"\A[0-9A-Fa-f]+\z", 3.0), (r"\A[0-9A-Za-z]+\z", 3.8), (r"", 3.9))
+#: Of random strings of one case with digits, or of letters, 1 in 100 at most stays below.
+ENTROPY_LIMITS = ((r"\A[0-9A-Fa-f]+\z", 3.0), (r"\A[0-9a-z]+\z", 3.35), (r"\A[0-9A-Z]+\z", 3.3), (r"\A[A-Za-z]+\z", 3.5),
+                  (r"\A[0-9A-Za-z]+\z", 3.8), (r"", 3.9))
 #: Strings that are no secrets though they may look random.
 ALLOWED = (
     r"\A[0-9_=/+-]+\z",  # numbers, dates, rulers
     r"(?i)\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z",  # UUIDs
     r"(?i)example|sample|placeholder|xxxx|0123456789|abcdefgh",
+    r"\A(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[/_=+-])*+\z",  # words and names
     r"/.*/|\A/",  # paths
 )
 

@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -27,6 +29,20 @@ def test_secret_spans(spark):
                      4: ([], []), 5: ([], [("random", 4, 28)]), 6: ([], [])}
 
 
+def found_share(spark, letters, length, form="{}"):
+    """How many of 1,000 random strings are found. They are made up for the test."""
+    rng = random.Random(length)
+    texts = ["see " + form.format("".join(rng.choices(letters, k=length))) + " now" for _ in range(1000)]
+    return secrets.find_secrets(documents(spark, texts)).where("size(base) + size(added) > 0").count() / 1000
+
+
+def test_random_keys_of_any_letters_are_found_and_names_are_not(spark):
+    for letters in (string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567", string.ascii_letters):
+        assert found_share(spark, letters, 20) > 0.9 and found_share(spark, letters, 24) > 0.93
+    names = ["getInternationalAddressBook", "AbstractSingletonProxyFactoryBean", "a-long-line-of-hyphenated-Words", "internationalization2"]
+    assert secrets.find_secrets(documents(spark, names)).where("size(added) > 0").isEmpty()
+
+
 def test_window_entropy(spark):
     def entropy(text):
         windows = [text[i : i + 5] for i in range(max(1, len(text) - 4))]
