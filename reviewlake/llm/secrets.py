@@ -45,13 +45,17 @@ WINDOW = 20
 #: Of random strings of one case with digits, or of letters, 1 in 100 at most stays below.
 ENTROPY_LIMITS = ((r"\A[0-9A-Fa-f]+\z", 3.0), (r"\A[0-9a-z]+\z", 3.35), (r"\A[0-9A-Z]+\z", 3.3), (r"\A[A-Za-z]+\z", 3.5),
                   (r"\A[0-9A-Za-z]+\z", 3.8), (r"", 3.9))
+#: A part between slashes that is shorter than a window looks random if it mixes
+#: digits and both cases and is not made of words and numbers.
+SHORT_RANDOM = (r"\A(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])(?!(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[_=+-])*+\z).{8,}\z")
+#: Strings with two slashes or one in front may be paths; only their parts are measured.
+PATH = r"/.*/|\A/"
 #: Strings that are no secrets though they may look random.
 ALLOWED = (
     r"\A[0-9_=/+-]+\z",  # numbers, dates, rulers
     r"(?i)\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z",  # UUIDs
     r"(?i)example|sample|placeholder|xxxx|0123456789|abcdefgh",
     r"\A(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[/_=+-])*+\z",  # words and names
-    r"/.*/|\A/",  # paths
 )
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -110,13 +114,18 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _random_strings(text: Column) -> Column:
-    """Spans of strings that look random and are not allowed."""
-    def looks_random(value: Column) -> Column:
+    """Spans of strings that look random, or have a part between slashes that does, and are not allowed."""
+    def part_looks_random(value: Column) -> Column:
         limit = F.coalesce(*[F.when(value.rlike(chars), F.lit(bits)) for chars, bits in ENTROPY_LIMITS])
         allowed = F.lit(False)
         for regex in ALLOWED:
             allowed = allowed | value.rlike(regex)
-        return ~allowed & (window_entropy(value) >= limit)
+        return ~allowed & F.when(F.char_length(value) < WINDOW, value.rlike(SHORT_RANDOM)).otherwise(window_entropy(value) >= limit)
+
+    def looks_random(value: Column) -> Column:
+        parts = F.split(value, "/")
+        return F.exists(F.when(value.rlike(PATH), parts).when(value.contains("/"), F.concat(F.array(value), parts))
+                        .otherwise(F.array(value)), part_looks_random)
 
     spans = _locate(text, Pattern("random", CANDIDATE), len(PATTERNS))
     return F.filter(spans, lambda s: looks_random(F.substring(text, s["start"] + 1, s["end"] - s["start"])))

@@ -36,6 +36,14 @@ def found_share(spark, letters, length, form="{}"):
     return secrets.find_secrets(documents(spark, texts)).where("size(base) + size(added) > 0").count() / 1000
 
 
+def test_random_keys_with_slashes_are_found_and_paths_are_not(spark):
+    base64 = string.ascii_letters + string.digits + "+/"
+    assert found_share(spark, base64, 64) > 0.97 and found_share(spark, base64, 86) > 0.97
+    assert found_share(spark, string.ascii_letters + string.digits, 24, "https://host.test/services/T024/B024/{}") > 0.95
+    paths = ["/usr/local/share/applications/readme", "com/example2024/projects/ReportFinal2023/index", "/blog/2024/05/17/how-to-bake-bread"]
+    assert secrets.find_secrets(documents(spark, paths)).where("size(added) > 0").isEmpty()
+
+
 def test_random_keys_of_any_letters_are_found_and_names_are_not(spark):
     for letters in (string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567", string.ascii_letters):
         assert found_share(spark, letters, 20) > 0.9 and found_share(spark, letters, 24) > 0.93
