@@ -39,8 +39,8 @@ BLOCK_MEMBERS = 1000
 SMALL_GROUP = 4
 #: Sketches with which each member of a larger group is compared, at least.
 LOOK_BACK = 64
-#: Bins of a sketch, and how many of them are compared first.
-SKETCH_BINS, FIRST_BINS = 512, 128
+#: Bins of a sketch.
+SKETCH_BINS = 512
 #: How far a sketch's estimate may lie below the least similarity, in standard deviations.
 SLACK_DEVIATIONS = 4
 
@@ -91,8 +91,9 @@ def sketch_texts(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarra
 
 
 def look_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """For each row of two arrays of sketches, or of their first bins, whether the
-    texts may be as similar: of the bins that either fills, enough are equal."""
+    """For each row of two arrays of whole sketches whether the texts may be as similar:
+    of the bins that either fills, enough are equal. The slack suits short texts too:
+    they fill fewer bins, but these hold nearly all of their shingles."""
     least = similarity - SLACK_DEVIATIONS * np.sqrt(similarity * (1 - similarity) / a.shape[1])
     filled = (a | b) > 0
     return ((a == b) & filled).sum(axis=1) >= least * filled.sum(axis=1)
@@ -161,8 +162,7 @@ def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
             if not len(row):
                 break
             row = row[(root[row] != root[row - back]).any(axis=1)]
-            for bins in (FIRST_BINS, SKETCH_BINS):
-                row = row[look_similar(sketch[row, :bins], sketch[row - back, :bins], similarity)]
+            row = row[look_similar(sketch[row], sketch[row - back], similarity)]
             if len(row):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n.tobytes() for n in node[at]], pa.binary()) for at in (row, row - back)], ["node", "other"])

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,20 @@ def test_sketches_tell_similar_texts_from_others(size):
     assert size < 90 or share[0.6] < 0.01
 
 
+@pytest.mark.parametrize("size", [18, 45, 90])
+def test_similar_short_texts_are_found_side_by_side(size):
+    """400 pairs of texts that share 80% of their shingles."""
+    own = size // 9
+    numbers = np.random.default_rng(size).integers(0, 1 << 63, (400, size + own), np.uint64)
+    text = np.repeat(np.arange(400), size)
+    a, b = (near_dedup.sketch_texts(part.ravel(), text, 400) for part in (numbers[:, :size], numbers[:, own:]))
+    sketches = [row.tobytes() for pair in zip(a, b, strict=True) for row in pair]
+    nodes = pa.array([i.to_bytes(16, "big") for i in range(800)], pa.binary())
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(800) // 2), nodes, nodes, pa.array(sketches, pa.binary())], ["key", "node", "root", "sketch"])
+    assert sum(map(len, near_dedup._look_back(iter([batch]), 0.8))) == 400
+
+
 def test_chains_of_links_become_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 102), (101, 102)], "a long, b long")
     roots = {r.node: r.root for r in near_dedup.connect(links).collect()}
