@@ -18,7 +18,7 @@ from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.summary_jobs import publish_summary
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import publish_keyed, read_keyed
-from reviewlake.streaming import archive, store
+from reviewlake.streaming import archive, store, versions
 
 
 def build_live_store(src: ReviewSources, root: str, history: DataFrame | None = None,
@@ -132,13 +132,14 @@ def run_archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_review_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per review over the batch reviews and the feed,
-    the latest submission winning; upserted into a keyed review table."""
+    """One current version per review: a keyed table of the batch reviews, to
+    which the feed is applied, the latest submission winning."""
     src = ReviewSources(spark, data_dir)
-    path = run_folder(spark, "review_versions")
-    merged = message_ops.latest_versions(src.flat_reviews, message_ops.parse_messages(src.review_feed))
-    publish_keyed(merged, path, "review_id")
-    return read_keyed(spark, path)
+    table = run_folder(spark, "review_versions")
+    versions.create_table(table, src.flat_reviews)
+    versions.apply_feed(table, src.review_feed)
+    versions.merge(spark, table)
+    return versions.read_table(spark, table)
 
 
 #: DuckDB SQL for the result of :func:`run_refresh_with_updates`.

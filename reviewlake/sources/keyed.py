@@ -17,8 +17,9 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from reviewlake.sources.paths import list_children, path_exists
 
@@ -34,18 +35,34 @@ def sorted_by_key(df: DataFrame, key: list[str] | str, order_by: list[str] | Non
     return df.repartitionByRange(*[F.col(k) for k in order]).sortWithinPartitions(*order)
 
 
+def last_per_key(df: DataFrame, key: list[str] | str, order_by: list[str]) -> DataFrame:
+    """One row per key, the last one by ``order_by`` (nulls first). Rows that are equal
+    there are told apart by their other columns, so reruns agree.
+
+    Each task first keeps one row per key of its own, so a key that many rows share doesn't
+    gather in one place.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    ties = [c for c in df.columns if c not in (*keys, *order_by) and not isinstance(df.schema[c].dataType, (MapType, VariantType))]
+    last = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in [*order_by, *ties]])
+    return df.withColumn("_place", F.row_number().over(last)).where("_place = 1").drop("_place")
+
+
 def publish_keyed(df: DataFrame, path: str, key: list[str] | str,
                   order_by: list[str] | None = None) -> str:
     """Publish ``df`` as the new version of the keyed table at ``path``.
 
-    Rows with a null key are rejected (left out). The caller guarantees one row
-    per key; ``order_by`` adds sort columns after the key. Returns the folder
-    of the written version.
+    Rows with a null key are rejected (left out). Of rows with the same key, the
+    last one by ``order_by`` is kept, as if they had been put into the table one after the
+    other; without ``order_by``, the caller guarantees one row per key. Returns
+    the folder of the written version.
     """
     keys = [key] if isinstance(key, str) else list(key)
     valid = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    if order_by:
+        valid = last_per_key(valid, keys, order_by)
     target = f"{path.rstrip('/')}/{_version_name()}"
-    sorted_by_key(valid, keys, order_by).write.mode("errorifexists").parquet(target)
+    sorted_by_key(valid, keys).write.mode("errorifexists").parquet(target)
     return target
 
 

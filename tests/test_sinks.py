@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.schemas import FLAT_REVIEW
 from reviewlake.sources.delimited import read_delimited, register_external_table, write_delimited
-from reviewlake.sources.keyed import current_version, publish_keyed, read_keyed
+from reviewlake.sources.keyed import current_version, last_per_key, publish_keyed, read_keyed
 
 
 def test_keyed_publish_replaces_and_sorts(spark, scratch):
@@ -23,6 +23,18 @@ def test_keyed_publish_replaces_and_sorts(spark, scratch):
     assert read_keyed(spark, path).count() == 1
 
 
+def test_last_row_of_a_key_is_published(spark, scratch):
+    # The key c has equal rows but for v, and d is the last of many.
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("b", None, "undated"), ("b", 0, "dated"), ("c", 5, "x"), ("c", 5, "y"), (None, 9, "lost")]
+    rows += [("d", i, str(i)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "k string, n int, v string").repartition(7)
+    path = os.path.join(scratch, "table")
+    publish_keyed(table, path, "k", order_by=["n"])
+    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [("a", 2, "new"), ("b", 0, "dated"), ("c", 5, "y"), ("d", 2999, "2999")]
+    # The rows of d are thinned out before they are sent on.
+    assert last_per_key(table, "k", ["n"])._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") == 2
+
+
 def test_delimited_round_trip_keeps_text(spark, scratch):
     # Made-up review rows with pipes, quotes, blanks, empty strings and nulls.
     rows = [
