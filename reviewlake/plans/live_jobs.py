@@ -122,13 +122,21 @@ def run_search_result_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every valid feed message to rolling pipe-delimited files and
-    return the archived messages with their lines."""
+    return what they hold."""
     src = ReviewSources(spark, data_dir)
     folder = run_folder(spark, "review_archive")
     query = archive.start_archive(store.read_feed_stream(spark, src.path("review_feed")),
                                   f"{folder}/files", f"{folder}/_checkpoint")
     query.awaitTermination()
-    return message_ops.archive_lines(message_ops.parse_messages(src.review_feed))
+    return archive.read_archive(spark, f"{folder}/files").select("topic_partition", "msg_offset", "line")
+
+
+def compacted_archive(feed_stream: DataFrame, folder: str, compact_every: int = 3) -> DataFrame:
+    """Archive what is available in a stream of feed messages under ``folder``, compacting meanwhile and
+    at the end; returns the archived messages in replay order."""
+    archive.start_archive(feed_stream, f"{folder}/files", f"{folder}/_checkpoint", compact_every=compact_every).awaitTermination()
+    archive.compact_archive(feed_stream.sparkSession, f"{folder}/files")
+    return archive.replay_order(archive.read_archive(feed_stream.sparkSession, f"{folder}/files"))
 
 
 def run_review_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:

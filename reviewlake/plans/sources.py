@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import ingest
+from reviewlake.schemas import RAW_BUSINESS, RAW_REVIEW, RAW_USER
 from reviewlake.sources.inputs import read_source, source_path
+from reviewlake.sources.json_lines import CORRUPT, read_json_records
 
 
 class ReviewSources:
@@ -66,3 +68,18 @@ class ReviewSources:
     def review_keys(self, *columns: str) -> DataFrame:
         """One row per review_id with only the named raw columns."""
         return ingest.unique_reviews(self.review, *columns)
+
+
+class JsonFileSources(ReviewSources):
+    """The same tables, read from JSON-lines files: ``<name>.json`` in ``data_dir`` is a
+    file, or a folder of files, with one business, reviewer or review per line. Keys bind by name. Lines that don't
+    parse are left out; :func:`reviewlake.sources.json_lines.read_json_records` shows them."""
+
+    SCHEMAS = {"business": RAW_BUSINESS, "reviewer": RAW_USER, "review": RAW_REVIEW}
+
+    def path(self, name: str) -> str:
+        return f"{self.data_dir.rstrip('/')}/{name}.json"
+
+    def table(self, name: str) -> DataFrame:
+        records = read_json_records(self.spark, self.path(name), self.SCHEMAS[name])
+        return records.where(records[CORRUPT].isNull()).drop(CORRUPT)

@@ -12,7 +12,7 @@ from reviewlake.functions.sql import with_ctes
 from reviewlake.functions.text import CTRL_A
 from reviewlake.operators import index as index_ops
 from reviewlake.operators import summary as summary_ops
-from reviewlake.plans.sources import ReviewSources
+from reviewlake.plans.sources import JsonFileSources, ReviewSources
 from reviewlake.schemas import FLAT_BUSINESS, FLAT_REVIEW, FLAT_USER, PACKED_INDEX
 from reviewlake.session import run_folder
 from reviewlake.sources.delimited import read_delimited, register_external_table, scrub_delimiters, write_delimited
@@ -168,6 +168,13 @@ def run_nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_refresh(ReviewSources(spark, data_dir), run_folder(spark, "nightly"))
 
 
+def summary_from_json_files(spark: SparkSession, files: str, tables: str) -> DataFrame:
+    """The whole batch layer from the JSON-lines files in the folder ``files``, published as keyed tables
+    under ``tables``; returns the business summary."""
+    nightly_refresh(JsonFileSources(spark, files), tables)
+    return read_keyed(spark, f"{tables}/business_summary")
+
+
 # Expected results as DuckDB SQL over the source tables business, reviewer and review.
 #: One flat review row as its U+0001-delimited line.
 FLAT_REVIEW_LINE_SQL = ("concat_ws(chr(1), coalesce(review_id, ''), coalesce(business_id, ''), coalesce(user_id, ''), "

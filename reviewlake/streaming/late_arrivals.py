@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from reviewlake.functions.text import utc_date
 from reviewlake.operators.messages import _feed_sql, parse_messages
 from reviewlake.operators.periods import period_of
-from reviewlake.sources.batches import read_batches, write_batch
+from reviewlake.sources.batches import merge_batches, read_batches, write_batch
 
 LATE_COUNTS = StructType([
     StructField("arrival_day", DateType()), StructField("period", StringType()),
@@ -38,10 +38,19 @@ def start_late_counts(feed_stream: DataFrame, root: str, checkpoint: str) -> Str
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("arrival_day", "period").agg(
+        F.sum("late_messages").alias("late_messages"), F.max("max_lateness_days").alias("max_lateness_days"))
+
+
+def merge_late_counts(spark: SparkSession, root: str) -> None:
+    """Add up the counts of the batches so far, so that reading doesn't slow down with their number."""
+    merge_batches(spark, root, LATE_COUNTS, lambda counts: _sum_counts(counts).coalesce(1))
+
+
 def read_late_counts(spark: SparkSession, root: str) -> DataFrame:
     """The counts of all batches so far."""
-    return read_batches(spark, root, LATE_COUNTS).groupBy("arrival_day", "period").agg(
-        F.sum("late_messages").alias("late_messages"), F.max("max_lateness_days").alias("max_lateness_days"))
+    return _sum_counts(read_batches(spark, root, LATE_COUNTS))
 
 
 #: DuckDB SQL for the late counts of a whole feed.

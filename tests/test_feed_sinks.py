@@ -4,10 +4,14 @@ import glob
 import os
 from collections import Counter
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from reviewlake.operators.messages import archive_lines, parse_messages
 from reviewlake.plans import feed_jobs
 from reviewlake.plans.sources import ReviewSources
-from reviewlake.streaming import archive, store
+from reviewlake.sources.batches import merged_ranges, write_batch
+from reviewlake.streaming import archive, late_arrivals, store
 
 
 def test_messages_written_in_replay_order(spark, data_root, scratch):
@@ -35,6 +39,47 @@ def test_archive_rolls_files_and_archives_once(spark, data_root, scratch):
     files = glob.glob(os.path.join(root, "batch=*", "attempt=*", "part-*"))
     assert len(files) > 1
     assert max(os.path.getsize(f) for f in files) <= 2 * target
-    got = Counter(r["value"] for r in archive.read_archive(spark, root).collect())
-    want = Counter(r["line"] for r in archive_lines(parse_messages(src.review_feed)).collect())
+    got = Counter(map(tuple, archive.read_archive(spark, root).select("topic_partition", "msg_offset", "line").collect()))
+    want = Counter(map(tuple, archive_lines(parse_messages(src.review_feed)).collect()))
     assert got == want
+
+
+def test_compaction_neither_loses_nor_repeats_messages(spark, data_root, scratch):
+    src = ReviewSources(spark, f"{data_root}/odd")
+    root, feed = os.path.join(scratch, "archive"), src.review_feed
+    messages = archive_lines(parse_messages(feed)).count()
+    read = lambda: sorted(map(tuple, archive.replay_order(archive.read_archive(spark, root)).collect()))
+    seen = []
+    for batch in range(9):
+        archive.archive_batch(root, feed.where(F.pmod("msg_offset", F.lit(9)) == batch), batch)
+        before = read()
+        if batch in (1, 3, 4, 8):
+            archive.compact_archive(spark, root, file_bytes=16 * 1024)
+            assert read() == before
+            # One that stopped halfway leaves a folder without a commit marker.
+            os.makedirs(os.path.join(root, "merged", f"range=0-{batch}", "attempt=0"), exist_ok=True)
+        seen.append(len(before))
+    assert seen[0] > messages // 12 and seen[-1] == messages
+    ranges = merged_ranges(spark, root)
+    assert [r[:2] for r in ranges] == [(0, 8)]
+    archive.compact_archive(spark, root)
+    assert merged_ranges(spark, root) == ranges
+    files = glob.glob(os.path.join(ranges[0][2].removeprefix("file:"), "part-*"))
+    assert len(files) > 2
+    # Each day's positions are its order of arrival.
+    order = Window.partitionBy(F.to_date("arrival_ts")).orderBy("arrival_ts", "topic_partition", "msg_offset")
+    want = parse_messages(feed).select(F.to_date("arrival_ts"), F.row_number().over(order), "topic_partition", "msg_offset")
+    assert [r[:4] for r in read()] == sorted(map(tuple, want.collect()))
+
+
+def test_merged_late_counts_stay_the_same(spark, data_root, scratch):
+    feed = ReviewSources(spark, f"{data_root}/odd").review_feed
+    read = lambda: sorted(map(tuple, late_arrivals.read_late_counts(spark, scratch).collect()))
+    for batch in range(5):
+        late = late_arrivals.count_late_messages(parse_messages(feed.where(F.pmod("msg_offset", F.lit(5)) == batch)))
+        write_batch(late, scratch, batch)
+        before = read()
+        if batch % 2:
+            late_arrivals.merge_late_counts(spark, scratch)
+            assert read() == before
+    assert before == sorted(map(tuple, late_arrivals.count_late_messages(parse_messages(feed)).collect()))
