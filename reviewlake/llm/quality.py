@@ -116,10 +116,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     Ids that are null or labelled both ways are left out."""
     known = (labels.where(F.col("quality").isin(0, 1) & (_remainder(F.col("doc_id")) != 0))
              .groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
-             .where("label = other").orderBy(F.xxhash64("doc_id")).limit(rows).select(F.col("doc_id").alias("_id"), F.col("label").cast("double")))
-    texts = docs.join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select(
-        "label", F.coalesce("text", F.lit("")).alias("text"))
-    return fit_rules(reliable_checkpoint(texts.select("label", *_named(text_statistics(F.col("text")))).coalesce(8)))
+             .where("label = other").orderBy(F.xxhash64("doc_id")).limit(rows).select("doc_id", F.col("label").cast("double")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
+    # The texts are read by as many tasks as they have splits; the few rows left are then put together.
+    return fit_rules(reliable_checkpoint(texts.select("label", *_named(text_statistics(F.col("text"))))).coalesce(8))
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

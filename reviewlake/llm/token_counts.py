@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ _CACHE_SCHEMA = "digest binary, n_tokens long"
 #: How byte-level BPE files of this kind cut a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encoders: dict[str, object] = {}
+_counters: dict[str, Callable[[str], int]] = {}
 
 
 def _printed_bytes() -> dict[str, int]:
@@ -48,9 +48,30 @@ def build_encoder(tokenizer_json: str):
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def build_counter(tokenizer_json: str) -> Callable[[str], int]:
+    """A function that gives the number of a text's tokens. The quick encoder gives up
+    on white space of several hundred thousand characters in a row; the tokenizer file's own library counts such texts."""
+    encoder, whole = build_encoder(tokenizer_json), []
+
+    def count(text: str) -> int:
+        try:
+            return len(encoder.encode(text, allowed_special="all"))
+        except ValueError:
+            if not whole:
+                from tokenizers import Tokenizer
+
+                whole.append(Tokenizer.from_str(tokenizer_json))
+                whole[0].no_truncation()
+                whole[0].no_padding()
+            return len(whole[0].encode(text, add_special_tokens=False))
+
+    return count
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, cache_dir: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_bytes and n_tokens. Null texts are empty.
+    """One row per document: doc_id, n_bytes and n_tokens. Null texts are empty, and
+    texts of any length are counted whole.
 
     Special tokens are counted where a text spells them out, and none are
     added. One job at a time may append to a cache.
@@ -62,12 +83,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache_dir: str, id_col: s
     keyed = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if version not in _encoders:
-            _encoders[version] = build_encoder(tokenizer_json)
-        encoder = _encoders[version]
+        if version not in _counters:
+            _counters[version] = build_counter(tokenizer_json)
         for frame in frames:
-            counts = [len(encoder.encode(t, allowed_special="all")) for t in frame["text"]]
-            yield pd.DataFrame({"digest": frame["digest"], "n_tokens": counts})
+            yield pd.DataFrame({"digest": frame["digest"], "n_tokens": [_counters[version](t) for t in frame["text"]]})
 
     misses = keyed.groupBy("digest").agg(F.first("text").alias("text"))
     if path_exists(spark, table):

@@ -128,6 +128,35 @@ def test_token_counts_equal_the_library_and_fill_the_cache(spark, scratch):
     assert spark.read.parquet(scratch).count() == len({t or "" for t in texts})
 
 
+def test_token_counts_of_endless_white_space(spark, scratch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        spec = file.read()
+    library, n = Tokenizer.from_file(path), 1_000_000
+    texts = [" " * n, "\n" * n, "\t" * n + "word", "word" + " \n" * n + " word", "ab" * n, "é" * n]
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(spark, texts), spec, scratch).collect()}
+    assert found == {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+
+
+def test_token_counts_of_an_empty_table_with_clashing_columns(spark, scratch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    docs = spark.createDataFrame([(1, "a b", "x", 5)], "doc_id long, text string, digest string, n_tokens int")
+    assert token_counts.count_tokens(docs.where("doc_id = 2"), spec, scratch).count() == 0
+    assert [tuple(r) for r in token_counts.count_tokens(docs, spec, scratch).collect()] == [(1, 3, 2)]
+
+
+def test_quality_takes_any_extra_column(spark):
+    docs = spark.createDataFrame([(i, "good words here " * 9 if i % 2 else "$$ 11 @@", "x", i, "y") for i in range(60)],
+                                 "doc_id long, text string, label string, _id int, quality string")
+    labels = spark.createDataFrame([(i, i % 2, "z") for i in range(60)], "doc_id long, quality int, text string")
+    model = quality.learn_quality(docs, labels)
+    assert quality.keep_good(docs, model).select("doc_id", "label", "_id").collect() == [(i, "x", i) for i in range(1, 60, 2)]
+    assert quality.score_documents(docs.where("doc_id > 99"), model).count() == 0
+
+
 def test_pieces_decode_to_the_text(spark):
     table = pieces.PieceTable.from_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode(documents(spark, ODD_TEXTS), table)
