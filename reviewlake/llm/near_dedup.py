@@ -9,9 +9,14 @@ form a class.
 
 Many texts may share a band, as copies of one text do or texts with a common
 passage. There each text is first compared with a few others, which joins most
-copies. Then texts of different classes are compared by their sketches, and those
+copies. What is left are pairs of texts of different classes. In groups of up to
+WHOLE_GROUP members, all of them are compared by their sketches, and those
 that look similar enough by their full texts. A sketch deals the shingles to bins and
 keeps a byte of one shingle of each bin, so that of a short text holds nearly all.
+
+The texts of larger groups are joined by their rarest shingles. Two similar texts
+differ in so few shingles that they must share one of them, while texts that only have
+a common passage are each others' strangers there. No pair is lost by that.
 """
 
 from __future__ import annotations
@@ -37,8 +42,8 @@ BANDS, BAND_REGISTERS = 24, 4
 BLOCK_MEMBERS = 1000
 #: A group is small if each member is compared with all others at once.
 SMALL_GROUP = 4
-#: Sketches with which each member of a larger group is compared, at least.
-LOOK_BACK = 64
+#: Up to so many members are all compared with each other by their sketches.
+WHOLE_GROUP = 64
 #: Bins of a sketch.
 SKETCH_BINS = 512
 #: How far a sketch's estimate may lie below the least similarity, in standard deviations.
@@ -146,8 +151,8 @@ def _bytes(column: pa.BinaryArray, width: int) -> np.ndarray:
 
 
 def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows of one key, at most LOOK_BACK rows apart, that have different
-    roots and look similar by their sketches."""
+    """Pairs of rows of one key that have different roots and look similar by their
+    sketches. Rows come sorted by key, at most WHOLE_GROUP of each."""
     last = None
     for batch in batches:
         if not len(batch):
@@ -156,7 +161,7 @@ def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
                _bytes(batch["sketch"], SKETCH_BINS)]
         seen = len(last[0]) if last else 0
         key, node, root, sketch = (np.concatenate(both) for both in zip(last, new, strict=True)) if last else new
-        for back in range(1, LOOK_BACK + 1):
+        for back in range(1, WHOLE_GROUP):
             row = np.arange(max(back, seen), len(key))
             row = row[key[row] == key[row - back]]
             if not len(row):
@@ -166,33 +171,60 @@ def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
             if len(row):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n.tobytes() for n in node[at]], pa.binary()) for at in (row, row - back)], ["node", "other"])
-        last = [column[-LOOK_BACK:] for column in (key, node, root, sketch)]
-
+        last = [column[-WHOLE_GROUP:] for column in (key, node, root, sketch)]
 
-def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts of different classes, from the bands' larger groups, whose
-    sketches look similar enough.
 
-    A group of up to LOOK_BACK members is compared as a whole. A larger one is
-    split by each of the three next bands and put in the order of those after
-    them, so similar texts come to lie side by side. The rows are dealt out by
-    ranges of that order, so a group of any size spreads over many tasks.
-    """
+def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame, texts: DataFrame, words: int,
+                        similarity: float) -> DataFrame:
+    """Pairs of texts of different classes, from the bands' larger groups, that may be similar enough."""
     large = (members.where(F.col("members") > SMALL_GROUP).select("node", "band", "members")
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = large.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("band")
-    place = F.array_position("bands", F.col("band"))
-    later = lambda n: F.element_at("bands", ((place - 1 + n) % BANDS + 1).cast("int"))
-    steps = F.when(F.col("members") <= LOOK_BACK, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, (1, 2, 3))))
-    order = ["key", "next", "after_next", "node"]
-    rows = (large.join(sized(mixed), "band").join(signed, "node").withColumn("step", F.explode(steps))
-            .select(F.when(F.col("step") == 0, F.col("band")).otherwise(F.xxhash64("band", later(F.col("step")))).alias("key"),
-                    later(F.col("step") + 1).alias("next"), later(F.col("step") + 2).alias("after_next"), "node", "root", "sketch")
-            .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "node", "root", "sketch"))
-    found = rows.mapInArrow(lambda batches: _look_back(batches, similarity), "node binary, other binary")
+    large = reliable_checkpoint(large.join(sized(mixed), "band"))
+    whole = (large.where(F.col("members") <= WHOLE_GROUP).join(signed, "node").select(F.col("band").alias("key"), "node", "root", "sketch")
+             .repartition("key").sortWithinPartitions("key", "node"))
+    found = whole.mapInArrow(lambda batches: _look_back(batches, similarity), "node binary, other binary")
+    crowded = large.where(F.col("members") > WHOLE_GROUP).groupBy("node").agg(F.first("root").alias("root"))
+    found = found.unionByName(_share_rare_shingles(crowded, texts, words, similarity))
     return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _share_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Pairs of nodes of different roots, among them all that are similar enough.
+
+    Each text's shingles are put in order, those of the fewest texts first. Of n shingles, a
+    similar text that is no shorter shares at least 2t / (1 + t) * n, so one of the first
+    n * (1 - t) / (1 + t) + 1 must be among the other's first m * (1 - t) + 1 of m.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            shingle, _, text = _shingles(part["text"], words)
+            ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(part)))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part["node"], part["root"], lists], ["node", "root", "shingles"])
+
+    wanted = texts.join(sized(nodes), "node").groupBy("node", "root").agg(F.first("text").alias("text"))
+    sets = reliable_checkpoint(wanted.mapInArrow(work, "node binary, root binary, shingles array<long>").select(
+        F.monotonically_increasing_id().alias("id"), "node", "root", F.size("shingles").alias("n"), "shingles"))
+    rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    # A shingle of one text alone makes no pair, it only takes the first places.
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "shingle"))
+    least = lambda share: F.ceil(share * F.col("n") - 1e-9)
+    first = reliable_checkpoint(rows.join(shared, "shingle").withColumn("from_last", place).where(F.col("from_last") >= least(similarity))
+                                .join(sets.select("id", "root"), "id").select(
+        "shingle", "root", "id", "n", (F.col("from_last") >= least(2 * similarity / (1 + similarity))).alias("indexed")))
+    side = lambda rows, mark: rows.select("shingle", *[F.col(c).alias(f"{c}_{mark}") for c in ("root", "id", "n")])
+    a, b = side(first.where("indexed"), "a"), side(first, "b")
+    # Classes meet before their members, so those of one class are never paired.
+    classes = a.select("shingle", "root_a").distinct().join(b.select("shingle", "root_b").distinct(), "shingle").where("root_a <> root_b")
+    pairs = (classes.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
+             .where((F.struct("n_b", "id_b") > F.struct("n_a", "id_a")) & (F.col("n_a") >= similarity * F.col("n_b") - 1e-9))
+             .select("id_a", "id_b").distinct())
+    name = lambda mark, to: sets.select(F.col("id").alias(f"id_{mark}"), F.col("node").alias(to))
+    return pairs.join(name("a", "node"), "id_a").join(name("b", "other"), "id_b").select("node", "other")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose full texts are similar enough."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +288,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float =
     members = reliable_checkpoint(_members(signed))
     link = lambda pairs: _similar(reliable_checkpoint(pairs), keyed.select("node", "text"), words, similarity)
     roots = connect(link(_candidates(members)))
-    between = reliable_checkpoint(link(_candidates_between(members, signed, roots, similarity)))
+    between = reliable_checkpoint(link(_candidates_between(members, signed, roots, keyed.select("node", "text"), words, similarity)))
     if not between.isEmpty():
         roots = connect(between.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     texts = keyed.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))

@@ -141,6 +141,26 @@ def test_near_copies_are_found_among_many_texts_with_a_common_passage(spark):
     assert found == {i: i % 1000 for i in texts}
 
 
+def test_near_copies_are_found_in_a_family_of_rather_similar_texts(spark, monkeypatch):
+    """900 texts share a passage of 300 words and are 75% alike; 200 of them have one near copy each, 82% alike."""
+    rng = random.Random(19)
+    passage, texts = [f"p{i}" for i in range(300)], {}
+    for i in range(900):
+        own = [f"t{i}w{k}" for k in range(46)]
+        texts[i] = " ".join(passage + own)
+        if i < 200:
+            own[14:] = [f"c{i}w{k}" for k in range(32)]
+            texts[1000 + i] = " ".join(passage + own)
+    compared = []
+    similar = near_dedup._similar
+    monkeypatch.setattr(near_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(rng.sample(list(texts.items()), len(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
+    assert found == {i: i % 1000 for i in texts}
+    # Of more than 600,000 pairs, only a few are compared in full: near copies and neighbours.
+    assert compared[1] <= 400
+
+
 @pytest.mark.parametrize("size", [1, 9, 90, 900, 9000])
 def test_sketches_tell_similar_texts_from_others(size):
     """400 pairs of texts; the two share 80% of their shingles, or 60%."""
