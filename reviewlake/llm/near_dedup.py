@@ -46,6 +46,8 @@ SMALL_GROUP = 4
 WHOLE_GROUP = 64
 #: Bins of a sketch.
 SKETCH_BINS = 512
+#: 64-bit parts of the parities by which texts of crowded groups are told apart.
+PARITY_PARTS = 16
 #: How far a sketch's estimate may lie below the least similarity, in standard deviations.
 SLACK_DEVIATIONS = 4
 
@@ -189,38 +191,51 @@ def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame,
     return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def shingle_parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One row of PARITY_PARTS numbers for each text. Each shingle flips one of their bits, so two
+    texts differ in at least as many shingles as their parities in bits."""
+    bits = PARITY_PARTS * 64
+    place = text * bits + (scramble(shingle) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=texts * bits) % 2 == 1).view(np.int64).reshape(texts, PARITY_PARTS)
+
+
 def _share_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Pairs of nodes of different roots, among them all that are similar enough.
 
     Each text's shingles are put in order, those of the fewest texts first. Of n shingles, a
     similar text that is no shorter shares at least 2t / (1 + t) * n, so one of the first
-    n * (1 - t) / (1 + t) + 1 must be among the other's first m * (1 - t) + 1 of m.
+    n * (1 - t) / (1 + t) + 1 must be among the other's first m * (1 - t) + 1 of m. Together, the two
+    differ in at most (n + m) * (1 - t) / (1 + t) shingles; pairs whose parities differ in more bits are left out.
     """
+    parities = [f"parity_{i}" for i in range(PARITY_PARTS)]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             shingle, _, text = _shingles(part["text"], words)
             ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(part)))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["node"], part["root"], lists], ["node", "root", "shingles"])
+            flips = map(pa.array, shingle_parities(shingle, text, len(part)).T)
+            yield pa.RecordBatch.from_arrays([part["node"], part["root"], lists, *flips], ["node", "root", "shingles", *parities])
 
     wanted = texts.join(sized(nodes), "node").groupBy("node", "root").agg(F.first("text").alias("text"))
-    sets = reliable_checkpoint(wanted.mapInArrow(work, "node binary, root binary, shingles array<long>").select(
-        F.monotonically_increasing_id().alias("id"), "node", "root", F.size("shingles").alias("n"), "shingles"))
+    sets = reliable_checkpoint(wanted.mapInArrow(work, "node binary, root binary, shingles array<long>, " + ", ".join(f"{p} long" for p in parities)).select(
+        F.monotonically_increasing_id().alias("id"), "node", "root", F.size("shingles").alias("n"), "shingles", *parities))
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     # A shingle of one text alone makes no pair, it only takes the first places.
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "shingle"))
     least = lambda share: F.ceil(share * F.col("n") - 1e-9)
     first = reliable_checkpoint(rows.join(shared, "shingle").withColumn("from_last", place).where(F.col("from_last") >= least(similarity))
-                                .join(sets.select("id", "root"), "id").select(
-        "shingle", "root", "id", "n", (F.col("from_last") >= least(2 * similarity / (1 + similarity))).alias("indexed")))
-    side = lambda rows, mark: rows.select("shingle", *[F.col(c).alias(f"{c}_{mark}") for c in ("root", "id", "n")])
-    a, b = side(first.where("indexed"), "a"), side(first, "b")
-    # Classes meet before their members, so those of one class are never paired.
-    classes = a.select("shingle", "root_a").distinct().join(b.select("shingle", "root_b").distinct(), "shingle").where("root_a <> root_b")
-    pairs = (classes.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
-             .where((F.struct("n_b", "id_b") > F.struct("n_a", "id_a")) & (F.col("n_a") >= similarity * F.col("n_b") - 1e-9))
-             .select("id_a", "id_b").distinct())
+                                .join(sets.select("id", "root", *parities), "id").select(
+        "shingle", "root", "id", "n", *parities, (F.col("from_last") >= least(2 * similarity / (1 + similarity))).alias("indexed")))
+    mixed = first.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("shingle")
+    first = first.join(mixed, "shingle")
+    side = lambda rows, mark: rows.select("shingle", *[F.col(c).alias(f"{c}_{mark}") for c in ("root", "id", "n", *parities)])
+    flipped = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in parities), F.lit(0))
+    a, b = side(first.where("indexed"), "a").withColumnRenamed("shingle", "shingle_a"), side(first, "b")
+    pairs = a.join(b, (F.col("shingle_a") == F.col("shingle")) & (F.col("root_a") != F.col("root_b"))
+                   & (F.struct("n_b", "id_b") > F.struct("n_a", "id_a")) & (F.col("n_a") >= similarity * F.col("n_b") - 1e-9)
+                   & (flipped <= (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-9)).select("id_a", "id_b").distinct()
     name = lambda mark, to: sets.select(F.col("id").alias(f"id_{mark}"), F.col("node").alias(to))
     return pairs.join(name("a", "node"), "id_a").join(name("b", "other"), "id_b").select("node", "other")
 

@@ -161,6 +161,18 @@ def test_near_copies_are_found_in_a_family_of_rather_similar_texts(spark, monkey
     assert compared[1] <= 400
 
 
+@pytest.mark.parametrize("size", [1, 9, 90, 900, 9000])
+def test_parities_never_differ_in_more_bits_than_texts_in_shingles(size):
+    """Texts that share none, half or nearly all of their shingles."""
+    numbers = np.random.default_rng(size).integers(0, 1 << 63, (60, 2 * size), np.uint64)
+    text = np.repeat(np.arange(60), size)
+    for own in {0, 1, size // 2, size}:
+        a, b = (near_dedup.shingle_parities(part.ravel(), text, 60) for part in (numbers[:, :size], numbers[:, own : own + size]))
+        bits = np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1)
+        assert (bits <= 2 * own).all() and (bits % 2 == 0).all()
+        assert own > 90 or bits.mean() >= 1.6 * own
+
+
 @pytest.mark.parametrize("size", [1, 9, 90, 900, 9000])
 def test_sketches_tell_similar_texts_from_others(size):
     """400 pairs of texts; the two share 80% of their shingles, or 60%."""
