@@ -106,8 +106,34 @@ def look_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     return ((a == b) & filled).sum(axis=1) >= least * filled.sum(axis=1)
 
 
+def shingle_parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One row of PARITY_PARTS numbers for each text. Each shingle flips one of their bits, so two
+    texts differ in at least as many shingles as their parities in bits."""
+    bits = PARITY_PARTS * 64
+    place = text * bits + (scramble(shingle) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=texts * bits) % 2 == 1).view(np.int64).reshape(texts, PARITY_PARTS)
+
+
+def count_parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """The parities of each text with the number of its shingles behind them."""
+    return np.column_stack([shingle_parities(shingle, text, texts), np.bincount(text, minlength=texts)])
+
+
+def differ_little(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """For each row of two arrays of parities as bytes whether the texts may be as similar; true for all that are."""
+    a, b = (np.ascontiguousarray(side).view(np.uint64) for side in (a, b))
+    bits = np.bitwise_count(a[:, :-1] ^ b[:, :-1]).sum(axis=1, dtype=np.int64)
+    return bits <= (a[:, -1] + b[:, -1]) * ((1 - similarity) / (1 + similarity)) + 1e-9
+
+
+def _as_binary(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one value."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())])
+
+
 def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
-    """``node`` with the keys of its signature's bands, and its sketch."""
+    """``node`` with the keys of its signature's bands, its sketch and its parities."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             shingle, times, text = _shingles(part["text"], words)
@@ -118,12 +144,11 @@ def _add_bands(texts: DataFrame, words: int, weight_power: float) -> DataFrame:
             some = np.bincount(text, minlength=len(part)) > 0
             offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
-            ends = np.arange(len(part) + 1, dtype=np.int32) * SKETCH_BINS
-            sketch = pa.Array.from_buffers(pa.binary(), len(part), [
-                None, pa.py_buffer(ends), pa.py_buffer(sketch_texts(shingle, text, len(part)).tobytes())])
-            yield pa.RecordBatch.from_arrays([part["node"], bands, sketch], ["node", "bands", "sketch"])
+            sketch, parities = sketch_texts(shingle, text, len(part)), count_parities(shingle, text, len(part))
+            yield pa.RecordBatch.from_arrays([part["node"], bands, _as_binary(sketch), _as_binary(parities)],
+                                             ["node", "bands", "sketch", "parities"])
 
-    return texts.select("node", "text").mapInArrow(work, "node binary, bands array<long>, sketch binary")
+    return texts.select("node", "text").mapInArrow(work, "node binary, bands array<long>, sketch binary, parities binary")
 
 
 def _members(signed: DataFrame) -> DataFrame:
@@ -160,20 +185,21 @@ def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
         if not len(batch):
             continue
         new = [batch["key"].to_numpy(), _bytes(batch["node"], 16), _bytes(batch["root"], 16),
-               _bytes(batch["sketch"], SKETCH_BINS)]
+               _bytes(batch["sketch"], SKETCH_BINS), _bytes(batch["parities"], 8 * PARITY_PARTS + 8)]
         seen = len(last[0]) if last else 0
-        key, node, root, sketch = (np.concatenate(both) for both in zip(last, new, strict=True)) if last else new
+        key, node, root, sketch, parities = (np.concatenate(both) for both in zip(last, new, strict=True)) if last else new
         for back in range(1, WHOLE_GROUP):
             row = np.arange(max(back, seen), len(key))
             row = row[key[row] == key[row - back]]
             if not len(row):
                 break
             row = row[(root[row] != root[row - back]).any(axis=1)]
+            row = row[differ_little(parities[row], parities[row - back], similarity)]
             row = row[look_similar(sketch[row], sketch[row - back], similarity)]
             if len(row):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n.tobytes() for n in node[at]], pa.binary()) for at in (row, row - back)], ["node", "other"])
-        last = [column[-WHOLE_GROUP:] for column in (key, node, root, sketch)]
+        last = [column[-WHOLE_GROUP:] for column in (key, node, root, sketch, parities)]
 
 
 def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame, texts: DataFrame, words: int,
@@ -183,7 +209,7 @@ def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame,
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = large.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("band")
     large = reliable_checkpoint(large.join(sized(mixed), "band"))
-    whole = (large.where(F.col("members") <= WHOLE_GROUP).join(signed, "node").select(F.col("band").alias("key"), "node", "root", "sketch")
+    whole = (large.where(F.col("members") <= WHOLE_GROUP).join(signed, "node").select(F.col("band").alias("key"), "node", "root", "sketch", "parities")
              .repartition("key").sortWithinPartitions("key", "node"))
     found = whole.mapInArrow(lambda batches: _look_back(batches, similarity), "node binary, other binary")
     crowded = large.where(F.col("members") > WHOLE_GROUP).groupBy("node").agg(F.first("root").alias("root"))
@@ -191,14 +217,6 @@ def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame,
     return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def shingle_parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """One row of PARITY_PARTS numbers for each text. Each shingle flips one of their bits, so two
-    texts differ in at least as many shingles as their parities in bits."""
-    bits = PARITY_PARTS * 64
-    place = text * bits + (scramble(shingle) % np.uint64(bits)).astype(np.int64)
-    return np.packbits(np.bincount(place, minlength=texts * bits) % 2 == 1).view(np.int64).reshape(texts, PARITY_PARTS)
-
-
 def _share_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Pairs of nodes of different roots, among them all that are similar enough.
 
@@ -299,7 +317,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float =
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(text)).alias("node"))
     signed = reliable_checkpoint(_add_bands(keyed, words, weight_power).groupBy("node").agg(
-        F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+        F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities")))
     members = reliable_checkpoint(_members(signed))
     link = lambda pairs: _similar(reliable_checkpoint(pairs), keyed.select("node", "text"), words, similarity)
     roots = connect(link(_candidates(members)))

@@ -196,9 +196,12 @@ def test_similar_short_texts_are_found_side_by_side(size):
     text = np.repeat(np.arange(400), size)
     a, b = (near_dedup.sketch_texts(part.ravel(), text, 400) for part in (numbers[:, :size], numbers[:, own:]))
     sketches = [row.tobytes() for pair in zip(a, b, strict=True) for row in pair]
+    a, b = (near_dedup.count_parities(part.ravel(), text, 400) for part in (numbers[:, :size], numbers[:, own:]))
+    parities = [row.tobytes() for pair in zip(a, b, strict=True) for row in pair]
     nodes = pa.array([i.to_bytes(16, "big") for i in range(800)], pa.binary())
     batch = pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(800) // 2), nodes, nodes, pa.array(sketches, pa.binary())], ["key", "node", "root", "sketch"])
+        [pa.array(np.arange(800) // 2), nodes, nodes, pa.array(sketches, pa.binary()), pa.array(parities, pa.binary())],
+        ["key", "node", "root", "sketch", "parities"])
     assert sum(map(len, near_dedup._look_back(iter([batch]), 0.8))) == 400
 
 
