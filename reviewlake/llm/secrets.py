@@ -8,6 +8,7 @@ without a telling context. Everything is a column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,27 +60,44 @@ ALLOWED = (
 )
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Rank of strings that look random.
+RANDOM = len(PATTERNS)
 
 
-def _locate(text: Column, pattern: Pattern, rank: int) -> Column:
-    """The spans of a pattern's matches. The text between the matches and the
-    matches themselves, laid end to end, give the positions."""
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each value and all before it. Every pass doubles
+    how far back a value reaches, so an array of n takes about log n passes."""
+    def reach(state: Column, power: Column) -> Column:
+        back = F.pow(F.lit(2), power).cast("int")
+        return F.transform(state, lambda v, i: F.coalesce(combine(v, F.get(state, i - back)), v))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, reach)
+
+
+def _locate(text: Column, pattern: Pattern, rank: int, counts: Callable[[Column], Column]) -> Column:
+    """The spans of a pattern's matches whose value ``counts``. The lengths of the
+    matches and of the text between them add up to the positions."""
     matches = F.arrays_zip(
         F.split(text, pattern.regex, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(pattern.group)).alias("value"))
+    # The text after the last match has no match behind it.
+    items = F.transform(F.filter(matches, lambda m: m["match"].isNotNull()), lambda m: F.struct(
+        F.char_length(m["gap"]).alias("gap"), F.char_length(m["match"]).alias("length"), counts(m["value"]).alias("counts")))
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.char_length(item["gap"])
-        end = start + F.coalesce(F.char_length(item["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(pattern.kind).alias("kind"))
-        counts = F.char_length(item["value"]) >= pattern.least
-        return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def place(found: Column) -> Column:
+        ends = running(F.transform(found, lambda m: m["gap"] + m["length"]), lambda a, b: a + b)
+        placed = F.zip_with(found, ends, lambda m, end: F.struct(
+            m["counts"].alias("counts"), F.struct((end - m["length"]).alias("start"), F.lit(rank).alias("rank"),
+                                                  end.alias("end"), F.lit(pattern.kind).alias("kind")).alias("span")))
+        return F.transform(F.filter(placed, lambda p: p["counts"]), lambda p: p["span"]).cast(_SPANS)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(matches, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern.hint or pattern.regex), found).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(pattern.hint or pattern.regex), _bind(items, place)).otherwise(F.array().cast(_SPANS))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -109,8 +127,7 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
         start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
         return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda state: state["best"])
 
-    # A one-element array binds the characters, so they are split only once.
-    return F.when(F.char_length(value) > 0, F.element_at(F.transform(F.array(F.split(value, "")), slide), 1)).otherwise(0.0)
+    return F.when(F.char_length(value) > 0, _bind(F.split(value, ""), slide)).otherwise(0.0)
 
 
 def _random_strings(text: Column) -> Column:
@@ -127,21 +144,34 @@ def _random_strings(text: Column) -> Column:
         return F.exists(F.when(value.rlike(PATH), parts).when(value.contains("/"), F.concat(F.array(value), parts))
                         .otherwise(F.array(value)), part_looks_random)
 
-    spans = _locate(text, Pattern("random", CANDIDATE), len(PATTERNS))
-    return F.filter(spans, lambda s: looks_random(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
+    return _locate(text, Pattern("random", CANDIDATE), RANDOM, looks_random)
+
+
+def _apart(spans: Column) -> Column:
+    """Of spans sorted by start and rank, the random strings that touch no span of a pattern."""
+    known = lambda s: s["rank"] < RANDOM
+    ends = running(F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0)), F.greatest)
+    starts = F.transform(F.reverse(spans), lambda s: F.when(known(s), s["start"]).otherwise(2**31 - 1))
+    sides = F.arrays_zip(spans.alias("span"), ends.alias("before"), F.reverse(running(starts, F.least)).alias("after"))
+    free = lambda s: ~known(s["span"]) & (s["before"] <= s["span"]["start"]) & (s["after"] >= s["span"]["end"])
+    return F.transform(F.filter(sides, free), lambda s: s["span"])
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and the spans ``base`` (of the patterns) and
     ``added`` (random strings that touch no other span), each with start, end
     (code points, end exclusive) and kind. Null texts are empty and have none.
+    The time a text takes grows with its length and, by a logarithm more, with
+    its matches; other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    base = F.array_sort(F.concat(*[_locate(text, p, rank) for rank, p in enumerate(PATTERNS)]))
+    long_enough = lambda p: lambda value: F.char_length(value) >= p.least
+    base = F.array_sort(F.concat(*[_locate(text, p, rank, long_enough(p)) for rank, p in enumerate(PATTERNS)]))
     found = slim.select("doc_id", base.alias("base"), _random_strings(text).alias("added"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return found.select("doc_id", "base", F.filter("added", apart).alias("added"))
+    apart = F.when(F.size("base") * F.size("added") == 0, F.col("added")).otherwise(
+        _bind(F.array_sort(F.concat("base", "added")), _apart))
+    return found.select("doc_id", "base", apart.alias("added"))
 
 
 def _written(spans: Column) -> Column:

@@ -29,6 +29,38 @@ def test_secret_spans(spark):
                      4: ([], []), 5: ([], [("random", 4, 28)]), 6: ([], [])}
 
 
+#: The patterns of secrets for Python's own matcher: group and least length of it.
+PLAIN_PATTERNS = {
+    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
+
+
+def test_spans_of_patterns_equal_a_plain_search(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    found = {r.doc_id: {(s.kind, s.start, s.end) for s in r.base} for r in secrets.find_secrets(docs).collect()}
+    assert any(found.values())
+    assert found == {i: {(kind, *m.span()) for kind, (regex, group, least) in PLAIN_PATTERNS.items()
+                         for m in re.finditer(regex, text) if len(m[group]) >= least} for i, text in texts.items()}
+
+
+def test_a_text_full_of_secrets(spark):
+    # Made up for this test: hexadecimal strings between random ones, one of them in an assignment.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("0123456789abcdef" if i % 2 else string.ascii_letters + string.digits, k=32)) for i in range(9999)]
+    text = "token=" + " ".join(words)
+    row = secrets.find_secrets(documents(spark, [text])).first()
+    assert [(s.start, s.end) for s in row.base] == [(0, 38)] + [(6 + 33 * i, 38 + 33 * i) for i in range(1, 9999, 2)]
+    random_ones = {6 + 33 * i for i in range(2, 9999, 2)}
+    assert {s.start for s in row.added} <= random_ones and len(row.added) > 0.98 * len(random_ones)
+
+
+def test_secrets_of_an_empty_table_with_clashing_columns(spark):
+    docs = documents(spark, ["AKIA" + "Z9" * 8]).selectExpr("*", "1 AS base", "2 AS added", "3 AS span")
+    assert secrets.find_secrets(docs).first().base[0].kind == "access"
+    assert secrets.find_secrets(docs.limit(0)).collect() == []
+
+
 def found_share(spark, letters, length, form="{}"):
     """How many of 1,000 random strings are found. They are made up for the test."""
     rng = random.Random(length)
