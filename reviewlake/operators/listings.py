@@ -11,7 +11,7 @@ with a reason instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import categories_text, is_int32_text, scrub_escaped_line_breaks, scrub_line_breaks
@@ -180,6 +180,29 @@ def upsert_listings(business: DataFrame, listings: DataFrame) -> DataFrame:
     return merged.select(*[F.col(f"w.{c}").alias(c) for c in FLAT_BUSINESS_COLUMNS], F.col("w.updated_at").alias("updated_at"))
 
 
+def listing_states(rows: DataFrame) -> DataFrame:
+    """One row per business and time: of lines received at the same time, the greatest text counts.
+
+    ``rows`` holds decoded listings with received_at and line; both are null for what a
+    business table began with.
+    """
+    columns = [*FLAT_BUSINESS_COLUMNS, "received_at", "line"]
+    last = rows.groupBy("business_id", "received_at").agg(F.max_by(F.struct(*columns), F.coalesce("line", F.lit(""))).alias("s"))
+    return last.select("s.*")
+
+
+def listing_versions(states: DataFrame) -> DataFrame:
+    """The versions of each business, numbered from 1, with the time span in which
+    each was valid. A state that equals the one before it is no new version."""
+    in_time = Window.partitionBy("business_id").orderBy(F.asc_nulls_first("received_at"))
+    content = F.struct(*FLAT_BUSINESS_COLUMNS)
+    changed = states.withColumn("_same", content.eqNullSafe(F.lag(content).over(in_time))).where("NOT _same")
+    others = [c for c in FLAT_BUSINESS_COLUMNS if c != "business_id"]
+    return changed.select(
+        "business_id", F.row_number().over(in_time).alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_time).alias("valid_to"), *others)
+
+
 # Expected results as DuckDB SQL over the source tables listing_updates and business.
 _DECODE_CTES = """
 WITH l AS (
@@ -220,7 +243,8 @@ SELECT received_at, business_id, name, categories, review_count, stars, "open",
 
 LISTING_LINE_QUARANTINE_SQL = _DECODE_CTES + "SELECT received_at, line, reason FROM c WHERE reason IS NOT NULL"
 
-UPSERT_LISTINGS_SQL = _DECODE_CTES + """
+#: The business rows and all decoded updates.
+_ROW_CTES = _DECODE_CTES + """
 , fb AS (
   SELECT business_id, name, replace(replace(array_to_string(categories, ', '), '"', ''), ',', '#') AS categories,
          review_count, stars, "open", replace(replace(full_address, chr(10), '*'), chr(13), '*') AS full_address,
@@ -230,12 +254,26 @@ u AS (
   SELECT business_id, name, categories, review_count, stars, "open", full_address, city, state, longitude,
          latitude, received_at AS updated_at, line FROM d),
 allr AS (SELECT * FROM fb UNION ALL SELECT * FROM u)
+"""
+
+UPSERT_LISTINGS_SQL = _ROW_CTES + """
 SELECT business_id, name, categories, review_count, stars, "open", full_address, city, state, longitude,
        latitude, updated_at
 FROM (SELECT *, row_number() OVER (PARTITION BY business_id
                                    ORDER BY updated_at DESC NULLS LAST, line DESC NULLS LAST) AS rn FROM allr)
 WHERE rn = 1"""
 
+LISTING_HISTORY_SQL = _ROW_CTES + """
+, states AS (
+  SELECT *, row(name, categories, review_count, stars, "open", full_address, city, state, longitude, latitude) AS content
+  FROM (SELECT *, row_number() OVER (PARTITION BY business_id, updated_at ORDER BY line DESC) AS rn FROM allr) WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w AS changed
+  FROM states WINDOW w AS (PARTITION BY business_id ORDER BY updated_at NULLS FIRST))
+SELECT business_id, CAST(row_number() OVER w AS INTEGER) AS version, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       name, categories, review_count, stars, "open", full_address, city, state, longitude, latitude
+FROM compared WHERE changed WINDOW w AS (PARTITION BY business_id ORDER BY updated_at NULLS FIRST)"""
+
 INGEST_LISTING_LINES_REGEX_SQL = r"""
 WITH a AS (SELECT received_at, regexp_replace(line, '"neighborhoods":\s\[\],\s', '', 'g') AS l1 FROM listing_updates),
 b AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.functions.sql import with_ctes
 from reviewlake.operators import index, listings
@@ -43,6 +44,38 @@ def run_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_listings(ReviewSources(spark, data_dir), f"{folder}/business", f"{folder}/quarantine")
 
 
+def start_listing_history(business: DataFrame, root: str) -> None:
+    """Begin a history of listings at ``root`` with a flat business table."""
+    first = business.withColumns({"received_at": F.lit(None).cast("timestamp"), "line": F.lit(None).cast("string")})
+    _publish_history(first, root)
+
+
+def _publish_history(states: DataFrame, root: str) -> None:
+    publish_keyed(states, f"{root}/states", "business_id")
+    publish_keyed(listings.listing_versions(read_keyed(states.sparkSession, f"{root}/states")), f"{root}/versions", ["business_id", "version"])
+
+
+def extend_listing_history(lines: DataFrame, root: str, quarantine_path: str) -> DataFrame:
+    """Take raw listing lines into the history at ``root`` and return all versions.
+
+    Beside the versions, the table of states keeps every time at which a business was
+    listed, changed or not. So lines may come late, twice or split over several runs, and the history
+    is that of all lines taken in at once. Undecodable lines are written to ``quarantine_path``.
+    """
+    spark = lines.sparkSession
+    listings.quarantine_listings(lines).write.mode("errorifexists").parquet(quarantine_path)
+    known = read_keyed(spark, f"{root}/states")
+    _publish_history(listings.listing_states(known.unionByName(listings.decode_listings(lines, keep_line=True))), root)
+    return read_keyed(spark, f"{root}/versions")
+
+
+def run_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each business listing and when it was valid."""
+    src, folder = ReviewSources(spark, data_dir), run_folder(spark, "listing_history")
+    start_listing_history(src.flat_business, f"{folder}/history")
+    return extend_listing_history(src.listing_updates, f"{folder}/history", f"{folder}/quarantine")
+
+
 def update_keyword_index(src: ReviewSources, folder: str, index_path: str) -> DataFrame:
     """Merge the listing updates, bring the keyword index published at
     ``index_path`` up to date with them and return the changed postings."""
