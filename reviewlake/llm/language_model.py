@@ -12,7 +12,9 @@ The hashes that a slice sends are rising numbers, written in Elias-Fano form.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,9 @@ FOLDS, HELD_OUT = 7, 2
 SLICE_BYTES = 16_000_000
 #: Bits of an n-gram's hash, and how many of them are written as they are.
 HASH_BITS, LOW_BITS = 56, 40
-#: How much the shorter n-gram's probability may count, in occurrences of the context.
-STRENGTHS = tuple(10.0**e for e in range(7))
+#: How much the shorter n-gram's probability may count, in occurrences of the context. Each
+#: length of n-grams has its own: a pair says little until it is frequent, a triple much at once.
+STRENGTHS = tuple(itertools.product((1.0, 10.0, 1e3, 1e5), repeat=ORDER - 1))
 
 
 def pack_rising(values: np.ndarray) -> bytes:
@@ -115,16 +118,21 @@ def _answer(asked: pa.Table) -> pa.Table:
         "tokens": pa.array(np.full(len(sizes), words.sum())), "kinds": pa.array(np.full(len(sizes), (words > 0).sum()))})
 
 
-def _probabilities(counts: np.ndarray, first: np.ndarray, total: int, strength: float, without: int = 0) -> np.ndarray:
-    """The probability of each word after those before it. That of an n-gram mixes
-    its share in its context with the probability of the n-gram without the first
+def _probabilities(counts: np.ndarray, first: np.ndarray, total: int, without: int = 0) -> Iterator[np.ndarray]:
+    """The probability of each word after those before it, for each of STRENGTHS.
+    That of an n-gram mixes its share in its context with the probability of the n-gram without the first
     word. ``without`` 1 predicts each word from all other occurrences."""
-    mixed = (counts[0] + 1 - without) / (total - without)
-    for shorter, longer in zip(counts[:-1], counts[1:], strict=True):
-        # Each text has one beginning and one end, so they are equally frequent.
-        context = np.where(first, counts[0][-1], np.roll(shorter, 1))
-        mixed = (longer - without + strength * mixed) / (context - without + strength)
-    return mixed
+    # Each text has one beginning and one end, so they are equally frequent.
+    contexts = [np.where(first, counts[0][-1], np.roll(shorter, 1)) - without for shorter in counts[:-1]]
+    mixed, used = [(counts[0] + 1 - without) / (total - without)], ()
+    for strengths in STRENGTHS:
+        # Neighbouring combinations begin alike; what they share is kept.
+        same = next((i for i, (a, b) in enumerate(zip(used, strengths, strict=False)) if a != b), len(used))
+        del mixed[same + 1 :]
+        for i in range(same, len(strengths)):
+            mixed.append((counts[i + 1] - without + strengths[i] * mixed[-1]) / (contexts[i] + strengths[i]))
+        used = strengths
+        yield mixed[-1]
 
 
 def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -143,16 +151,15 @@ def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     tokens = sum(answers["tokens"].to_pylist())
     total, first, n = tokens + sum(answers["kinds"].to_pylist()) + 1, np.diff(text, prepend=-1) > 0, len(texts)
     per_text = lambda values: np.bincount(text, weights=values, minlength=n)
-    logs = lambda *how: per_text(np.log(_probabilities(counts, first, total, *how))) / math.log(10)
-    trained = texts["trained"][0].as_py()
-    lists = lambda rows: pa.ListArray.from_arrays(
-        pa.array(np.arange(n + 1, dtype=np.int32) * len(STRENGTHS)), pa.array(np.stack(rows, axis=1).ravel()))
+    scores = np.stack([per_text(np.log10(p)) for p in _probabilities(counts, first, total)], axis=1)
+    # The first row has the fits of the whole slice.
+    fits = [float(np.log10(p).sum()) for p in _probabilities(counts, first, total, 1)] if texts["trained"][0].as_py() else None
     return pa.table({
         "doc_id": texts["doc_id"], "trained": texts["trained"], "n_tokens": pa.array(np.bincount(text, minlength=n)),
         "n_known": pa.array(per_text(counts[0] > 0).astype(np.int64)), "train_tokens": pa.array(np.full(n, tokens)),
         "base_score": pa.array(per_text(np.log10((counts[0] + 1) / total))),
-        "scores": lists([logs(s) for s in STRENGTHS]),
-        "fits": lists([logs(s, 1) if trained else np.zeros(n) for s in STRENGTHS])})
+        "scores": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(STRENGTHS)), pa.array(scores.ravel(), pa.float32())),
+        "fits": pa.array([fits] + [None] * (n - 1), pa.list_(pa.float64()))})
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -167,8 +174,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     smoothed word counts alone) and score (by the model). Null texts are empty;
     an empty text is its end. Without training rows every score is 0.
 
-    Of STRENGTHS, the one counts that makes the training texts most likely when
-    each word is predicted from the others.
+    Of STRENGTHS, those count that make the training texts most likely when
+    each word is predicted from the others. Repeated rows count as often as they
+    occur, texts of any length are scored whole, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("trained"))
@@ -183,9 +191,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = reliable_checkpoint(slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         _score, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-                "scores array<double>, fits array<double>"))
+                "scores array<float>, fits array<double>"))
     fits = scored.agg(*[F.coalesce(F.sum(F.col("fits")[i]), F.lit(0.0)) for i in range(len(STRENGTHS))]).first()
-    return scored.withColumn("score", F.col("scores")[int(np.argmax(fits))]).drop("scores", "fits")
+    return scored.withColumn("score", F.col("scores")[int(np.argmax(fits))].cast("double")).drop("scores", "fits")
 
 
 def run_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,38 @@ def test_language_model_keeps_rare_word_sequences_of_a_large_corpus(spark, monke
     assert found[0] == pytest.approx(found[1])
 
 
+def test_language_model_equals_a_plain_one(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", weights=range(1, 9), k=rng.randrange(12))) for _ in range(300)]
+    texts[200:220] = texts[:20]
+    rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") < 200).collect()
+    grams = {i: [((None, None, *t.split(), None)[max(0, e - n) : e]) for e in range(3, len(t.split()) + 4) for n in (1, 2, 3)]
+             for i, t in enumerate(texts)}
+    counts = Counter(g for i in range(200) for g in grams[i])
+    total = sum(n for g, n in counts.items() if len(g) == 1)
+    kinds = sum(len(g) == 1 for g in counts)
+    # Before a text is its end, as often as there are texts.
+    context = lambda g: counts[(None,)] if set(g) == {None} else counts[g]
+
+    def log10(i, strengths, without):
+        result = 0
+        for single, pair, triple in zip(*[iter(grams[i])] * 3, strict=True):
+            p = (counts[single] + 1 - without) / (total + kinds + 1 - without)
+            for gram, s in zip((pair, triple), strengths, strict=True):
+                p = (counts[gram] - without + s * p) / (context(gram[:-1]) - without + s)
+            result += math.log10(p)
+        return result
+
+    best = max(language_model.STRENGTHS, key=lambda s: sum(log10(i, s, 1) for i in range(200)))
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: log10(i, best, 0) for i in range(300)}, rel=1e-5)
+
+
+def test_language_model_of_an_empty_table_with_clashing_columns(spark):
+    docs = documents(spark, ["a b", "a c"]).selectExpr("*", "1 AS slice", "2 AS trained", "3 AS score")
+    assert language_model.score_texts(docs, F.lit(True)).count() == 2
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
 def test_language_model_without_training_rows(spark):
     rows = language_model.score_texts(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert [(r.base_score, r.train_tokens) for r in rows] == [(0, 0), (0, 0)]
