@@ -12,7 +12,7 @@ from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.table_jobs import FLAT_REVIEW_LINE_SQL
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import sorted_by_key
-from reviewlake.streaming import late_arrivals, store
+from reviewlake.streaming import late_arrivals, running_counts, store
 
 
 def run_parse_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,16 @@ def run_stream_late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataF
     feed = store.read_feed_stream(spark, ReviewSources(spark, data_dir).path("review_feed"))
     late_arrivals.start_late_counts(feed, f"{folder}/counts", f"{folder}/_checkpoint").awaitTermination()
     return late_arrivals.read_late_counts(spark, f"{folder}/counts")
+
+
+def run_running_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages per business and the last one's arrival, from the counts that the stream carries along."""
+    folder = run_folder(spark, "running_counts")
+    feed = store.read_feed_stream(spark, ReviewSources(spark, data_dir).path("review_feed"))
+    running_counts.start_running_counts(feed, f"{folder}/counts", f"{folder}/_checkpoint").awaitTermination()
+    return running_counts.read_running_counts(spark, f"{folder}/counts")
+
+
+#: DuckDB SQL for the result of :func:`run_running_delivery_counts`.
+RUNNING_DELIVERY_COUNTS_SQL = messages._feed_sql("""
+SELECT business_id, count(*) AS deliveries, max(arrival_ts) AS last_arrival FROM valid WHERE business_id IS NOT NULL GROUP BY business_id""")
