@@ -18,7 +18,7 @@ from reviewlake.plans.sources import ReviewSources
 from reviewlake.plans.summary_jobs import publish_summary
 from reviewlake.session import run_folder
 from reviewlake.sources.keyed import publish_keyed, read_keyed
-from reviewlake.streaming import archive, store, versions
+from reviewlake.streaming import archive, new_counts, store, versions
 
 
 def build_live_store(src: ReviewSources, root: str, history: DataFrame | None = None,
@@ -79,6 +79,15 @@ def run_live_business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.live_summary(summary, store.read_new_counts(spark, layout))
 
 
+def counted_live_summary(src: ReviewSources, feed_stream: DataFrame, root: str) -> DataFrame:
+    """The published summary with counts of new reviews that each batch of ``feed_stream`` brought up to
+    date, so reading them doesn't go through the streamed reviews again. All is written under ``root``."""
+    layout = store.StoreLayout(f"{root}/store")
+    store.seed_history(layout, seed_store(src))
+    new_counts.start_counted_store(feed_stream, layout).awaitTermination()
+    return store.live_summary(publish_summary(src, f"{root}/business_summary"), new_counts.read_kept_counts(src.spark, layout))
+
+
 def live_search(src: ReviewSources, layout: store.StoreLayout) -> DataFrame:
     """Indexed search results with review_count_new of each business."""
     results = indexed_search(src)
