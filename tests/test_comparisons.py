@@ -95,3 +95,25 @@ def test_crowds_at_one_place(spark):
     assert found["c0001"] == {1: "c0000", 2: "c0002", 3: "c0003"}
     assert found["c0299"] == {1: "c0000", 2: "c0001", 3: "c0002"}
     assert set(found["d0150"].values()) > {"d0149", "d0151"}
+
+
+def test_a_town_seen_from_outside(spark):
+    """From outside, the cubes that hold a whole town are divided until few of its businesses are left to measure."""
+    town = [(f"t{i:04}", 33.5 + i % 40 * 1e-3, -112.0 + i // 40 * 1e-3) for i in range(1600)]
+    outside = [(f"o{i}", 33.0 - i * 0.01, -112.5) for i in range(2)]
+    places = {i: (lat, lon) for i, lat, lon in town + outside}
+    business = spark.createDataFrame([(*r, True, ["Food"]) for r in town + outside],
+                                     "business_id string, latitude double, longitude double, open boolean, categories array<string>")
+    result = nearby_alternatives(business, 5)
+    # Each business stands there once per level: too many rows to send to every task.
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    found = {}
+    for r in result.collect():
+        found.setdefault(r.business_id, []).append(r.distance_km)
+
+    def distance(a, b):
+        (p, q), (u, v) = [map(math.radians, places[i]) for i in (a, b)]
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((u - p) / 2) ** 2 + math.cos(p) * math.cos(u) * math.sin((v - q) / 2) ** 2))
+
+    for i in ["o0", "o1", "t0000", "t0777", "t1599"]:
+        assert sorted(found[i]) == pytest.approx(sorted(distance(i, j) for j in places if j != i)[:5], abs=1e-6)
