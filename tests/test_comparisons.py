@@ -67,6 +67,26 @@ def test_one_user_who_reviewed_everything(spark):
         assert found["b050", 2] == ("b000", 1, 1 / 3)
 
 
+def test_pairs_of_businesses_never_leave_a_task(spark):
+    """Each user reviewed 40 businesses, so there are 40 times as many pairs as visits."""
+    names = [f"b{i:03}" for i in range(120)]
+    visits = [(names[(u * 7 + i * (u % 3 + 1)) % 120], f"u{u}") for u in range(60) for i in range(40)]
+    result = businesses_reviewed_together(spark.createDataFrame([(b,) for b in names], "business_id string"),
+                                          spark.createDataFrame(visits, "business_id string, user_id string"), count=2)
+    assert "Join [user_id" not in result._jdf.queryExecution().executedPlan().toString()
+    users = {b: {u for v, u in visits if v == b} for b in names}
+    for r in result.collect():
+        best = sorted((-len(users[r.business_id] & users[b]) / len(users[r.business_id] | users[b]), b) for b in names if b != r.business_id)
+        assert (-r.similarity, r.other_business_id) == best[r["rank"] - 1]
+
+
+def test_two_businesses_alone(spark):
+    business = spark.createDataFrame([("a",), ("b",), ("c",)], "business_id string")
+    reviews = spark.createDataFrame([("a", "u"), ("b", "u"), ("b", "v"), ("c", "w"), ("c", None)], "business_id string, user_id string")
+    assert sorted(map(tuple, businesses_reviewed_together(business, reviews).collect())) == [("a", 1, "b", 1, 0.5), ("b", 1, "a", 1, 0.5)]
+    assert businesses_reviewed_together(business, reviews.limit(0)).collect() == []
+
+
 def test_places_across_the_date_line_and_the_pole(spark):
     rows = [("west", 0.0, 179.99), ("east", 0.0, -179.99), ("far", 0.0, 170.0), ("north", 89.9, 0.0), ("over", 89.9, 180.0),
             ("nowhere", 91.0, 0.0), ("unknown", None, 0.0)]
