@@ -8,7 +8,8 @@ it and, in the same write, the last offset of each topic partition. Messages up
 those offsets are skipped from then on, so a feed that is applied again, in whole or
 in part, changes nothing. An update costs what the feed holds, whatever the table's
 size. Readers let the latest version win, and :func:`merge` stores the result in key
-order, so that lookups by review_id skip most of it.
+order, so that lookups by review_id skip most of it. A new table is in key order within
+each file, which spares it a shuffle.
 
 A topic partition must be applied in the order of its offsets, by one writer at a time.
 """
@@ -23,7 +24,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reviewlake.operators.messages import FEED_KEY, parse_messages
 from reviewlake.schemas import FEED, FLAT_REVIEW_COLUMNS
 from reviewlake.sources.batches import batch_id_of, committed_batches, read_attempts, write_batch
-from reviewlake.sources.keyed import sorted_by_key
 from reviewlake.streaming.store import DELIVERY_KEY, STREAM_ROWS
 
 #: A version of a review with the place of its message in the feed, and how many versions it replaced, itself
@@ -58,7 +58,7 @@ def create_table(root: str, reviews: DataFrame) -> None:
     """Start a table at ``root`` with flat reviews, one row per review_id."""
     first = reviews.select(*FLAT_REVIEW_COLUMNS, *[F.lit(None).cast(ROWS[c].dataType).alias(c) for c in DELIVERY_KEY],
                            F.lit(1).cast("long").alias("version_count"))
-    write_batch(sorted_by_key(first, "review_id"), f"{root}/merged", 0)
+    write_batch(first.sortWithinPartitions("review_id"), f"{root}/merged", 0)
 
 
 def apply_feed(root: str, feed: DataFrame) -> None:
@@ -83,13 +83,18 @@ def start_updates(feed_stream: DataFrame, root: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def latest_in_order(versions: DataFrame) -> DataFrame:
+    """:func:`_latest` in key order. The shuffle into ranges of keys also brings the versions of a review together."""
+    return _latest(versions.repartitionByRange("review_id")).sortWithinPartitions("review_id")
+
+
 def merge(spark: SparkSession, root: str) -> None:
     """Store the table's current state in key order. Readers go on with the old parts until it is complete."""
     merged, changes = _parts(spark, root)
     if changes:
         rows = read_attempts(spark, merged + changes, ROWS)
-        state = _with_offsets(_latest(rows.where("review_id IS NOT NULL")), _offsets(rows.where("review_id IS NULL")))
-        write_batch(sorted_by_key(state, "review_id"), f"{root}/merged", batch_id_of(changes[-1]))
+        state = _with_offsets(latest_in_order(rows.where("review_id IS NOT NULL")), _offsets(rows.where("review_id IS NULL")))
+        write_batch(state, f"{root}/merged", batch_id_of(changes[-1]))
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:

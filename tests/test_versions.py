@@ -54,6 +54,17 @@ def test_a_stream_keeps_the_table_current(spark, case, scratch):
     oracle.assert_same(versions.read_table(spark, root), con, REVIEW_LATEST_VERSIONS_SQL)
 
 
+def test_a_merge_shuffles_the_reviews_once(spark):
+    rows = [(f"r{i % 50:02}", i, 1) for i in range(120)]
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in versions.ROWS if f.name not in ("review_id", "msg_offset", "version_count")]
+    found = spark.createDataFrame(rows, "review_id string, msg_offset long, version_count long").select(
+        "*", *[F.lit(None).cast(c.split(" ", 1)[1]).alias(c.split(" ", 1)[0]) for c in columns])
+    latest = versions.latest_in_order(found)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = [(r.review_id, r.msg_offset, r.version_count) for r in latest.collect()]
+    assert got == [(f"r{i:02}", i + 100 if i < 20 else i + 50, 3 if i < 20 else 2) for i in range(50)]
+
+
 def test_a_table_must_exist(spark, scratch):
     with pytest.raises(FileNotFoundError):
         versions.read_table(spark, os.path.join(scratch, "none"))
