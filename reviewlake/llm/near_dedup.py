@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import Hasher, hash_words, join_ranges, scramble, text_slices
+from reviewlake.llm.arrays import Hasher, hash_words, join_ranges, scramble, slices, text_slices
 from reviewlake.llm.joins import sized
 from reviewlake.llm.text import read_documents
 from reviewlake.session import reliable_checkpoint
@@ -48,6 +48,8 @@ WHOLE_GROUP = 64
 SKETCH_BINS = 512
 #: 64-bit parts of the parities by which texts of crowded groups are told apart.
 PARITY_PARTS = 16
+#: Slots that shingles are dealt to when it is estimated how common they are.
+SLOTS = 1 << 20
 #: How far a sketch's estimate may lie below the least similarity, in standard deviations.
 SLACK_DEVIATIONS = 4
 
@@ -177,6 +179,19 @@ def _bytes(column: pa.BinaryArray, width: int) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[start : start + len(column) * width].reshape(-1, width)
 
 
+def _without_strangers(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose parities allow them to be similar enough, so that the full texts of others are never read.
+    Most texts that meet by a common passage alone are left out here."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                near = differ_little(*(_bytes(batch[side], 8 * PARITY_PARTS + 8) for side in ("parities_a", "parities_b")), similarity)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    side = lambda mark: signed.select(F.col("node").alias(mark), F.col("parities").alias(f"parities_{mark}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "parities_a", "parities_b").mapInArrow(work, "a binary, b binary")
+
+
 def _look_back(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Pairs of rows of one key that have different roots and look similar by their
     sketches. Rows come sorted by key, at most WHOLE_GROUP of each."""
@@ -217,12 +232,36 @@ def _candidates_between(members: DataFrame, signed: DataFrame, roots: DataFrame,
     return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """About how common the shingles of each slot are, as a power of two; 0 if only one text has any.
+    The table keeps its size however many shingles there are."""
+    slots = (sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(SLOTS)).cast("int").alias("slot"))
+             .agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("byte").alias("power")).where("power > 0").toArrow())
+    powers = np.zeros(SLOTS, np.uint8)
+    powers[slots["slot"].to_numpy()] = slots["power"].to_numpy()
+    return powers
+
+
+def first_shingles(shingle: np.ndarray, number: np.ndarray, powers: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles by which similar texts meet, the text of each, and whether it is among those
+    by which a text is found by longer ones. ``number`` tells how many shingles each text has."""
+    text = np.repeat(np.arange(len(number)), number)
+    power = powers[shingle % SLOTS]
+    order = np.lexsort((shingle, power, text))
+    from_last = np.repeat(np.cumsum(number), number) - np.arange(len(shingle))
+    least = lambda share: np.ceil(share * number - 1e-9)[text]
+    # A shingle of one text alone makes no pair, it only takes the first places.
+    kept = (from_last >= least(similarity)) & (power[order] > 0)
+    return shingle[order][kept], text[kept], (from_last >= least(2 * similarity / (1 + similarity)))[kept]
+
+
 def _share_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Pairs of nodes of different roots, among them all that are similar enough.
 
-    Each text's shingles are put in order, those of the fewest texts first. Of n shingles, a
+    Each text's shingles are put in order, the rarer ones first. Any order that is the same for all texts
+    loses no pair, so an estimate of how common they are will do. Of n shingles, a
     similar text that is no shorter shares at least 2t / (1 + t) * n, so one of the first
-    n * (1 - t) / (1 + t) + 1 must be among the other's first m * (1 - t) + 1 of m. Together, the two
+    n * (1 - t) / (1 + t) + 1 must be among the other's first m * (1 - t) + 1 of m. Only these leave a text. Together, the two
     differ in at most (n + m) * (1 - t) / (1 + t) shingles; pairs whose parities differ in more bits are left out.
     """
     parities = [f"parity_{i}" for i in range(PARITY_PARTS)]
@@ -235,19 +274,20 @@ def _share_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, similar
             flips = map(pa.array, shingle_parities(shingle, text, len(part)).T)
             yield pa.RecordBatch.from_arrays([part["node"], part["root"], lists, *flips], ["node", "root", "shingles", *parities])
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, batch["n"].to_numpy() * 8):
+                shingle, text, indexed = first_shingles(part["shingles"].flatten().to_numpy(), part["n"].to_numpy(), powers, similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(shingle), *(part[c].take(pa.array(text)) for c in ("id", "root")), pa.array(indexed)],
+                                                 ["shingle", "id", "root", "indexed"])
+
     wanted = texts.join(sized(nodes), "node").groupBy("node", "root").agg(F.first("text").alias("text"))
     sets = reliable_checkpoint(wanted.mapInArrow(work, "node binary, root binary, shingles array<long>, " + ", ".join(f"{p} long" for p in parities)).select(
         F.monotonically_increasing_id().alias("id"), "node", "root", F.size("shingles").alias("n"), "shingles", *parities))
-    rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    # A shingle of one text alone makes no pair, it only takes the first places.
-    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "shingle"))
-    least = lambda share: F.ceil(share * F.col("n") - 1e-9)
-    first = reliable_checkpoint(rows.join(shared, "shingle").withColumn("from_last", place).where(F.col("from_last") >= least(similarity))
-                                .join(sets.select("id", "root", *parities), "id").select(
-        "shingle", "root", "id", "n", *parities, (F.col("from_last") >= least(2 * similarity / (1 + similarity))).alias("indexed")))
+    powers = _commonness(sets)
+    first = reliable_checkpoint(sets.select("id", "root", "n", "shingles").mapInArrow(choose, "shingle long, id long, root binary, indexed boolean"))
     mixed = first.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("shingle")
-    first = first.join(mixed, "shingle")
+    first = reliable_checkpoint(first.join(sized(mixed), "shingle").join(sets.select("id", "n", *parities), "id"))
     side = lambda rows, mark: rows.select("shingle", *[F.col(c).alias(f"{c}_{mark}") for c in ("root", "id", "n", *parities)])
     flipped = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in parities), F.lit(0))
     a, b = side(first.where("indexed"), "a").withColumnRenamed("shingle", "shingle_a"), side(first, "b")
@@ -320,7 +360,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float =
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities")))
     members = reliable_checkpoint(_members(signed))
     link = lambda pairs: _similar(reliable_checkpoint(pairs), keyed.select("node", "text"), words, similarity)
-    roots = connect(link(_candidates(members)))
+    roots = connect(link(_without_strangers(_candidates(members), signed, similarity)))
     between = reliable_checkpoint(link(_candidates_between(members, signed, roots, keyed.select("node", "text"), words, similarity)))
     if not between.isEmpty():
         roots = connect(between.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))

@@ -161,6 +161,33 @@ def test_near_copies_are_found_in_a_family_of_rather_similar_texts(spark, monkey
     assert compared[1] <= 400
 
 
+@pytest.mark.parametrize("size", [1, 4, 9, 90, 900])
+def test_similar_texts_meet_by_the_few_shingles_that_leave_them(size):
+    """200 pairs of texts that share 80% of their shingles; how common a slot is said to be is made up at random."""
+    rng, own = np.random.default_rng(size), size // 9
+    powers = rng.integers(1, 9, near_dedup.SLOTS).astype(np.uint8)
+    numbers = rng.integers(-(1 << 63), 1 << 63, (200, size + own))
+    (a, text_a, indexed), (b, text_b, _) = (
+        near_dedup.first_shingles(part.ravel(), np.full(200, size), powers, 0.8) for part in (numbers[:, :size], numbers[:, own:]))
+    met = set(zip(text_a[indexed], a[indexed], strict=True)) & set(zip(text_b, b, strict=True))
+    assert {text for text, _ in met} == set(range(200))
+    assert len(a) <= 200 * (0.2 * size + 1)
+
+
+def test_full_texts_are_only_compared_if_they_may_be_similar(spark, monkeypatch):
+    """300 texts share a passage of 150 words and nothing else; one has a near copy."""
+    passage = [f"p{i}" for i in range(150)]
+    texts = {i: " ".join(passage + [f"t{i}w{k}" for k in range(80)]) for i in range(300)}
+    texts[1000] = texts[0] + " more"
+    compared = []
+    similar = near_dedup._similar
+    monkeypatch.setattr(near_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
+    assert found == {i: i % 1000 for i in texts}
+    assert sum(compared) <= 2
+
+
 @pytest.mark.parametrize("size", [1, 9, 90, 900, 9000])
 def test_parities_never_differ_in_more_bits_than_texts_in_shingles(size):
     """Texts that share none, half or nearly all of their shingles."""
